@@ -160,14 +160,21 @@ class PartitionedTable:
         token = uuid.uuid4().hex
         staging = f"{self.commit_dir}/staging/{token}"
         write_table(df, staging, self.partition_by, self.cluster_by)
-        pending = {"token": token, "mode": mode, "note": note or {}}
+        pending = {"token": token, "mode": mode, "note": note or {}, "schema": df.schema.json()}
         write_text(self.spark, self._pending_path(), json.dumps(pending))
         self._publish(pending)
         remove_own(self.spark, staging)
 
     def _publish(self, pending: dict) -> None:
         staging = f"{self.commit_dir}/staging/{pending['token']}"
-        rows = self.spark.read.parquet(staging)
+        try:
+            rows = self.spark.read.parquet(staging)
+        except AnalysisException:
+            # Nothing was staged: no partition to swap, or an empty table.
+            if pending["mode"] == "partitions":
+                self._finish(pending)
+                return
+            rows = self.spark.createDataFrame([], StructType.fromJson(json.loads(pending["schema"])))
         rows = rows.select(*[c for c in rows.columns if c != self.partition_by], self.partition_by)
         writer = rows.sortWithinPartitions(self.partition_by, *self.cluster_by).write
         if pending["mode"] == "partitions":
@@ -175,5 +182,8 @@ class PartitionedTable:
         else:
             writer = writer.mode("overwrite")
         writer.partitionBy(self.partition_by).parquet(self.path)
+        self._finish(pending)
+
+    def _finish(self, pending: dict) -> None:
         write_text(self.spark, self.commit_dir + "/last", json.dumps(pending["note"]))
         write_text(self.spark, self._done_path(pending["token"]), "")
