@@ -283,7 +283,7 @@ def over_budget_campaigns_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 # -- reference SQL over the raw tables ---------------------------------------
 
-_CHANNEL_REVENUE_CTES = """
+CHANNEL_REVENUE_CTES = """
 recent as (
     select client_id, campaign_id, revenue_influenced
     from stage_events
@@ -301,11 +301,11 @@ ranked as (
     from by_channel
 )"""
 
-CHANNEL_REVENUE_RANKING_SQL = with_staged_views("select * from ranked", _CHANNEL_REVENUE_CTES)
+CHANNEL_REVENUE_RANKING_SQL = with_staged_views("select * from ranked", CHANNEL_REVENUE_CTES)
 TOP_CHANNELS_PER_CLIENT_SQL = with_staged_views("select * from ranked where channel_rank <= 3",
-                                                _CHANNEL_REVENUE_CTES)
+                                                CHANNEL_REVENUE_CTES)
 
-_EFFICIENT_CTES = """
+CAMPAIGN_COSTS_CTES = """
 meetings as (
     select client_id, campaign_id, count(*) as meetings_booked
     from stage_events where event_type = 'meeting_booked'
@@ -319,15 +319,15 @@ costs as (
 
 EFFICIENT_CAMPAIGNS_SQL = with_staged_views(
     """select *, avg(cost_per_meeting) over (partition by client_id, channel) as avg_cost_per_meeting_for_channel
-    from costs""", _EFFICIENT_CTES)
+    from costs""", CAMPAIGN_COSTS_CTES)
 EFFICIENT_CAMPAIGNS_BY_CHANNEL_SQL = with_staged_views(
     """select *, avg(cost_per_meeting) over (partition by channel) as avg_cost_per_meeting_for_channel
-    from costs""", _EFFICIENT_CTES)
+    from costs""", CAMPAIGN_COSTS_CTES)
 OUTPERFORMING_CAMPAIGNS_SQL = with_staged_views(
     """select * from (
         select *, avg(cost_per_meeting) over (partition by client_id, channel) as avg_cost_per_meeting_for_channel
         from costs) e
-    where round(cost_per_meeting, 6) < round(avg_cost_per_meeting_for_channel, 6)""", _EFFICIENT_CTES)
+    where round(cost_per_meeting, 6) < round(avg_cost_per_meeting_for_channel, 6)""", CAMPAIGN_COSTS_CTES)
 
 TOP_ACCOUNTS_SQL = with_staged_views("""
 select * from (
@@ -358,7 +358,7 @@ order by total_revenue desc nulls last, e.account_id asc nulls first,
          a.account_name asc nulls first, a.industry asc nulls first
 limit 10"""
 
-_VARIANCE_CTES = """
+BUDGET_VARIANCE_CTES = """
 spend as (
     select campaign_id, sum(spend_amount) as spend from stage_ad_spend group by campaign_id
 ),
@@ -375,6 +375,6 @@ labelled as (
     from variance
 )"""
 
-CAMPAIGN_BUDGET_VARIANCE_SQL = with_staged_views("select * from labelled", _VARIANCE_CTES)
+CAMPAIGN_BUDGET_VARIANCE_SQL = with_staged_views("select * from labelled", BUDGET_VARIANCE_CTES)
 OVER_BUDGET_CAMPAIGNS_SQL = with_staged_views("select * from labelled where status = 'over_budget'",
-                                              _VARIANCE_CTES)
+                                              BUDGET_VARIANCE_CTES)
