@@ -123,7 +123,8 @@ def seeded_batch(counts: DataFrame, stored: DataFrame, cutoff: dt.date) -> DataF
 
 
 def refresh_trend(spark: SparkSession, events: DataFrame, path: str, mode: str = "seeded",
-                  full_refresh: bool = False, lookback_months: int = LOOKBACK_MONTHS) -> DataFrame:
+                  full_refresh: bool = False, lookback_months: int = LOOKBACK_MONTHS,
+                  read_back: bool = True) -> DataFrame | None:
     """Refresh the stored trend at ``path`` from staged ``events`` and return it.
 
     Builds in full when no stored table exists or on request.  Otherwise the
@@ -134,6 +135,7 @@ def refresh_trend(spark: SparkSession, events: DataFrame, path: str, mode: str =
     When the stored columns differ from the trend's, the whole table is
     rewritten with the trend's columns (new ones NULL in old rows).
     A run interrupted while publishing is finished by the next run first.
+    Returns the stored table, or None when ``read_back`` is false.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -141,7 +143,7 @@ def refresh_trend(spark: SparkSession, events: DataFrame, path: str, mode: str =
     table.recover()
     if full_refresh or not table.exists():
         table.replace(engagement_trend(events), {"kind": "full"})
-        return table.read()
+        return table.read() if read_back else None
 
     stored_raw = read_table(spark, path)
     cutoff = cutoff_date(stored_raw, "event_month", lookback_months)
@@ -162,7 +164,7 @@ def refresh_trend(spark: SparkSession, events: DataFrame, path: str, mode: str =
         months = F.broadcast(batch.select("event_month").distinct())
         touched = stored.where(F.col("event_month") >= date_literal(cutoff)).join(months, "event_month", "left_semi")
         table.replace_partitions(upsert_delete_insert(touched, batch, TREND_KEYS), note)
-    return table.read()
+    return table.read() if read_back else None
 
 
 def late_events_missed(events: DataFrame, cutoff: dt.date, loaded_since) -> DataFrame:
@@ -237,7 +239,8 @@ def backfill_trend(spark: SparkSession, events: DataFrame, path: str, mode: str
     """
     for i, month in enumerate(landing_months(events)):
         until = utc_instant(f"{_next_month(month).isoformat()} 00:00:00")
-        refresh_trend(spark, events.where(F.col("loaded_at") < until), path, mode, full_refresh=(i == 0))
+        refresh_trend(spark, events.where(F.col("loaded_at") < until), path, mode,
+                      full_refresh=(i == 0), read_back=False)
     return trend_table(spark, path).read()
 
 

@@ -123,7 +123,12 @@ class PartitionedTable:
 
     # -- reading -----------------------------------------------------------
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path + "/_SUCCESS")
+        """Whether a table is stored: written in full (Spark leaves _SUCCESS)
+        or through a partition commit of this class (which leaves its note)."""
+        if not path_exists(self.spark, self.path):
+            return False
+        return (path_exists(self.spark, self.path + "/_SUCCESS")
+                or path_exists(self.spark, self.commit_dir + "/last"))
 
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path, self.schema)
@@ -159,7 +164,8 @@ class PartitionedTable:
         self.recover()
         token = uuid.uuid4().hex
         staging = f"{self.commit_dir}/staging/{token}"
-        write_table(df, staging, self.partition_by, self.cluster_by)
+        # Staged as computed; the publish step clusters the rows into partitions.
+        write_table(df, staging)
         pending = {"token": token, "mode": mode, "note": note or {}, "schema": df.schema.json()}
         write_text(self.spark, self._pending_path(), json.dumps(pending))
         self._publish(pending)
@@ -176,7 +182,8 @@ class PartitionedTable:
                 return
             rows = self.spark.createDataFrame([], StructType.fromJson(json.loads(pending["schema"])))
         rows = rows.select(*[c for c in rows.columns if c != self.partition_by], self.partition_by)
-        writer = rows.sortWithinPartitions(self.partition_by, *self.cluster_by).write
+        order = [self.partition_by, *self.cluster_by]
+        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
         if pending["mode"] == "partitions":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
