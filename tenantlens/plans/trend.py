@@ -145,7 +145,7 @@ def refresh_trend(spark: SparkSession, events: DataFrame, path: str, mode: str =
         table.replace(engagement_trend(events), {"kind": "full"})
         return table.read() if read_back else None
 
-    stored_raw = read_table(spark, path)
+    stored_raw = table.read_as_stored()
     cutoff = cutoff_date(stored_raw, "event_month", lookback_months)
     counts = recompute_batch(events, cutoff)
     stored = sync_columns(stored_raw, TREND)

@@ -131,8 +131,17 @@ class PartitionedTable:
                 or path_exists(self.spark, self.commit_dir + "/last"))
 
     def read(self) -> DataFrame:
+        """The stored rows with this table's columns, in its order."""
         return read_table(self.spark, self.path, self.schema)
 
+    def read_as_stored(self) -> DataFrame:
+        """The stored rows with the columns they were written with (the model
+        schema when no row is stored)."""
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return self.read()
+
     # -- writing -----------------------------------------------------------
     def replace(self, df: DataFrame, note: dict | None = None) -> None:
         self._commit(df, "full", note)
