@@ -37,9 +37,13 @@ def cutoff_date(target: DataFrame, period: str = "event_month", months: int = 2)
 
 def upsert_delete_insert(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
     """Target rows whose key is not in the batch, plus every batch row.  A
-    stored row whose key is absent from the batch stays unchanged."""
+    stored row whose key is absent from the batch stays unchanged.  Keys
+    compare NULL-safe, so a NULL key value (such as an undated month) is
+    replaced like any other."""
     keys = list(keys)
-    return target.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    batch_keys = batch.select(*[F.col(k).alias(f"__batch_{k}") for k in keys])
+    cond = [target[k].eqNullSafe(batch_keys[f"__batch_{k}"]) for k in keys]
+    return target.join(batch_keys, cond, "left_anti").unionByName(batch)
 
 
 def assert_unique_keys(batch: DataFrame, keys) -> None:
