@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tenantlens.session import checkpoint_root
 
-# Rows a broadcast side may hold; above it the join shuffles both sides.
-BROADCAST_MAX_ROWS = 2_000_000
+# Rows a broadcast side may hold; above it the join shuffles both sides.  The
+# sides broadcast here are narrow key sets (two or three short ids, under
+# 100 bytes a row), so this bounds a broadcast to about 100 MB.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:

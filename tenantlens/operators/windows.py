@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# Exact sum type of a peer mean: 20 integer digits and 18 decimals.
+PEER_SUM = DecimalType(38, 18)
 
 
 def previous_period(df: DataFrame, keys, period: str, value: str, name: str) -> DataFrame:
@@ -16,7 +20,8 @@ def previous_period(df: DataFrame, keys, period: str, value: str, name: str) ->
 
 def peer_average(df: DataFrame, keys, value: str, name: str) -> DataFrame:
     """Mean of the non-NULL ``value`` over all rows with equal ``keys`` (NULL
-    keys grouped together), the row itself included, repeated on each row.
+    keys grouped together), the row itself included, repeated on each row;
+    NULL when the group has no value.
 
     Computed as a grouped aggregate joined back rather than an unordered
     window, so a peer group holding a large share of the rows is reduced by
@@ -25,6 +30,10 @@ def peer_average(df: DataFrame, keys, value: str, name: str) -> DataFrame:
     """
     keys = list(keys)
     peer_names = {k: f"__peer_{k}" for k in keys}
-    peers = df.groupBy(*[F.col(k).alias(peer_names[k]) for k in keys]).agg(F.avg(value).alias(name))
+    # Summed as exact decimals, so the mean does not depend on the order in
+    # which partitions are combined; reruns give identical values.
+    exact = F.col(value).cast(PEER_SUM)
+    peers = df.groupBy(*[F.col(k).alias(peer_names[k]) for k in keys]).agg(
+        (F.sum(exact) / F.count(exact)).cast("double").alias(name))
     cond = [df[k].eqNullSafe(peers[peer_names[k]]) for k in keys]
     return df.join(peers, cond, "left").select(*[df[c] for c in df.columns], peers[name])

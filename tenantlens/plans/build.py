@@ -10,6 +10,7 @@ stored table untouched and fails the job after the others are published.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,21 @@ LIVE_MARTS = (
 )
 
 
+# Marts built at once, as the original project's runner used four threads.
+BUILD_THREADS = 4
+
+
 class MartBuildError(RuntimeError):
     """One or more marts could not be built; the others were published."""
 
 
-def build_all_marts(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    """Stage all sources, build every live mart and report each mart's rows."""
+def build_all_marts(spark: SparkSession, source_dir: str, store: str | None = None,
+                    threads: int = BUILD_THREADS) -> DataFrame:
+    """Stage all sources, build every live mart and report each mart's rows.
+
+    Marts depend only on the staging views, so up to ``threads`` of them are
+    computed at once as concurrent Spark jobs sharing the cluster.
+    """
     events = stage_view(spark, raw(spark, source_dir, "raw_events"), "raw_events")
     campaigns = stage_view(spark, raw(spark, source_dir, "raw_campaigns"), "raw_campaigns")
     accounts = stage_view(spark, raw(spark, source_dir, "raw_accounts"), "raw_accounts")
@@ -47,21 +57,34 @@ def build_all_marts(spark: SparkSession, source_dir: str, store: str | None = No
         "top_accounts": marts.top_accounts(events, accounts, marts.ACCOUNTS_START_DATE, marts.ACCOUNTS_TOP_K),
     }
     run_dir = mart_path(spark, source_dir, f"_build/{uuid.uuid4().hex}", store)
-    built, failed = {}, {}
-    for name, df in full_refresh.items():
-        try:
-            write_table(df, f"{run_dir}/{name}")
-            built[name] = df.schema
-        except Exception as exc:
-            failed[name] = exc
-    try:
-        trend.refresh_trend(spark, events, mart_path(spark, source_dir, trend.INCREMENTAL_TREND, store))
-    except Exception as exc:
-        failed[trend.INCREMENTAL_TREND] = exc
-
-    for name, schema in built.items():
-        rows = read_table(spark, f"{run_dir}/{name}", schema)
+    incremental_path = mart_path(spark, source_dir, trend.INCREMENTAL_TREND, store)
+
+    def stage(name: str) -> None:
+        write_table(full_refresh[name], f"{run_dir}/{name}")
+
+    def refresh(_: str) -> None:
+        trend.refresh_trend(spark, events, incremental_path, read_back=False)
+
+    built, failed = [], {}
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        tasks = {pool.submit(stage, name): name for name in full_refresh}
+        tasks[pool.submit(refresh, trend.INCREMENTAL_TREND)] = trend.INCREMENTAL_TREND
+        for task in as_completed(tasks):
+            name = tasks[task]
+            try:
+                task.result()
+                if name in full_refresh:
+                    built.append(name)
+            except Exception as exc:
+                failed[name] = exc
+
+    def publish_one(name: str) -> None:
+        rows = read_table(spark, f"{run_dir}/{name}", full_refresh[name].schema)
         write_table(rows, mart_path(spark, source_dir, name, store))
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for task in [pool.submit(publish_one, name) for name in built]:
+            task.result()
     remove_own(spark, run_dir)
     if failed:
         raise MartBuildError(f"marts not built: {sorted(failed)}") from next(iter(failed.values()))

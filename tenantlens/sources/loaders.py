@@ -27,8 +27,9 @@ def _check_parquet_schema(found: StructType, declared: StructType, path: str) ->
 
 def load_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet files, failing when their schema differs from ``schema``.
-    Only the file footers are read for the check."""
-    found = spark.read.parquet(path).schema
+    The footers of all files are merged for the check, so one drifting file
+    among many is caught; no data pages are read."""
+    found = spark.read.option("mergeSchema", True).parquet(path).schema
     _check_parquet_schema(found, schema, path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 

@@ -22,7 +22,14 @@ from tenantlens.operators.incremental import upsert_delete_insert
 from tenantlens.operators.staging import STAGED_VIEWS_SQL, quarantined_rows, stage_events
 from tenantlens.operators.windows import previous_period
 from tenantlens.plans.inputs import mart_path
-from tenantlens.plans.trend import ACCOUNT_KEYS, TREND_COLUMNS, TREND_CTES, events_by_month, trend_table
+from tenantlens.plans.trend import (
+    ACCOUNT_KEYS,
+    TREND_COLUMNS,
+    TREND_CTES,
+    events_by_month,
+    trend_table,
+    with_previous,
+)
 from tenantlens.sources.loaders import source_path
 from tenantlens.sources.schemas import TREND, TREND_KEYS
 from tenantlens.sources.storage import write_table
@@ -65,17 +72,17 @@ class TrendStreamWriter:
         applied = (table.last_note() or {}).get("stream_batch", -1) if table.exists() else -1
         if batch_id <= applied:
             return
-        # The batch feeds the quarantine and the counts: read its files once.
-        batch = batch.persist()
-        try:
-            # Rewritten whole on a replay, so quarantined rows appear once.
-            write_table(quarantined_rows(batch, "raw_events"), f"{self.quarantine_path}/batch_id={batch_id}")
-            self._fold(spark, table, events_by_month(stage_events(batch)), batch_id)
-        finally:
-            batch.unpersist()
+        # The batch is read twice (quarantine, then counts): re-reading its
+        # landing files is cheaper than caching them.  The quarantine folder of
+        # a batch is rewritten whole on a replay, so its rows appear once.
+        write_table(quarantined_rows(batch, "raw_events"), f"{self.quarantine_path}/batch_id={batch_id}")
+        self._fold(spark, table, events_by_month(stage_events(batch)), batch_id)
 
     def _fold(self, spark: SparkSession, table, added: DataFrame, batch_id: int) -> None:
-        stored = table.read() if table.exists() else spark.createDataFrame([], TREND)
+        if not table.exists():
+            table.replace(with_previous(added), {"stream_batch": batch_id})
+            return
+        stored = table.read()
         changed = apply_counts(stored, added)
         # Months are bounded by the calendar, so the changed-month list is
         # broadcast; the NULL month matches itself.

@@ -20,19 +20,18 @@ def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+REL_TOL = 1e-9
+
+
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return v.quantize(decimal.Decimal("0.000001"))
-    if isinstance(v, int):
-        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,17 +39,36 @@ def _norm(v):
     return v
 
 
-def normalize(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _key(row):
+    """Sort key: exact values first, floats last, NULLs before values."""
+    exact = tuple((x is None, "" if x is None else str(x)) for x in row if not isinstance(x, float))
+    floats = tuple(x for x in row if isinstance(x, float))
+    return exact, floats
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=1e-12)
+    return a == b
+
+
+def normalize(rows) -> list:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
+    """Empty when both multisets hold the same rows (floats within REL_TOL)."""
     a, b = normalize(spark_rows), normalize(duck_rows)
-    if a == b:
+    if len(a) == len(b) and all(len(x) == len(y) and all(map(_close, x, y)) for x, y in zip(a, b)):
         return ""
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return (f"spark rows {sum(a.values())}, reference rows {sum(b.values())}\n"
+    ca = Counter(_key(r)[0] for r in a)
+    cb = Counter(_key(r)[0] for r in b)
+    only_a = [r for r in a if (ca - cb)[_key(r)[0]]][:limit]
+    only_b = [r for r in b if (cb - ca)[_key(r)[0]]][:limit]
+    if not only_a and not only_b:
+        pairs = [(x, y) for x, y in zip(a, b) if not all(map(_close, x, y))][:limit]
+        return f"float values differ beyond {REL_TOL}: {pairs}"
+    return (f"spark rows {len(a)}, reference rows {len(b)}\n"
             f"only in spark: {only_a}\nonly in reference: {only_b}")
 
 
