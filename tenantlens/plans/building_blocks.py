@@ -29,7 +29,7 @@ from tenantlens.operators.checks import (
     check_unique_combination,
 )
 from tenantlens.operators.incremental import lookback_cutoff
-from tenantlens.operators.ranking import rank_within, top_k_exact, top_k_with_ties
+from tenantlens.operators.ranking import number_within, rank_within, top_k_exact, top_k_with_ties
 from tenantlens.operators.staging import drop_null_keys, stage_ad_spend, with_staged_views
 from tenantlens.plans import marts, trend
 from tenantlens.plans.inputs import mart_path, publish, raw, staged
@@ -163,6 +163,13 @@ def latest_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- windows and top-k -----------------------------------------------------------
 
+def number_within_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account numbered within its client by revenue, with no cut."""
+    order = [F.desc_nulls_last("total_revenue_influenced"), F.asc_nulls_first("account_id"),
+             F.asc_nulls_first("account_name"), F.asc_nulls_first("industry")]
+    return number_within(revenue_by_account(spark, source_dir), ["client_id"], order, "account_rank")
+
+
 def previous_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """The engagement trend: each month beside the previous active month."""
     return trend.engagement_trend(_events(spark, source_dir))
@@ -353,6 +360,12 @@ account_revenue as (
 )"""
 REVENUE_BY_ACCOUNT_SQL = with_staged_views("select * from account_revenue", _ACCOUNT_REVENUE_CTE)
 LATEST_MONTH_SQL = with_staged_views(f"select max({_MONTH}) as latest_month from stage_events")
+NUMBER_WITHIN_SQL = with_staged_views("""
+select *, row_number() over (
+    partition by client_id
+    order by total_revenue_influenced desc nulls last, account_id asc nulls first,
+             account_name asc nulls first, industry asc nulls first) as account_rank
+from account_revenue""", _ACCOUNT_REVENUE_CTE)
 CAST_DATE_SQL = "select campaign_id, start_date, end_date from raw_campaigns"
 CAST_MONEY_SQL = "select event_id, cast(revenue_influenced as decimal(28,6)) as revenue_influenced from raw_events"
 CAST_INT_SQL = "select account_id, cast(employee_count as integer) as employee_count from raw_accounts"

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tenantlens.operators.joins import materialize
+from tenantlens.operators.ranking import number_within
 from tenantlens.operators.staging import stage_ad_spend
 from tenantlens.plans import marts
 from tenantlens.sources.schemas import RAW_AD_SPEND
@@ -142,3 +148,23 @@ def test_budget_variance_labels_and_percentages(spark):
     }
     over = marts.over_budget_campaigns(marts.campaign_budget_variance(campaigns, spend)).collect()
     assert sorted(r.campaign_id for r in over) == ["k1", "k4"]
+
+
+def test_numbering_without_a_cut_spreads_a_hot_group_over_tasks(spark):
+    rng = random.Random(3)
+    # Made-up rows: one client holds most of them; values repeat so ties need the id tie-break.
+    rows = [("hot" if rng.random() < 0.6 else rng.choice(["a", "b", None]), f"k{i:05d}",
+             rng.choice([None, 1.0, 2.0, 5.0])) for i in range(4000)]
+    df = spark.createDataFrame(rows, "client string, id string, v double").repartition(5)
+    order = [F.desc_nulls_last("v"), F.asc_nulls_first("id")]
+    seen = []
+
+    def keep(d):
+        stored = materialize(d)
+        seen.append(stored)
+        return stored
+
+    got = number_within(df, ["client"], order, "n", checkpoint=keep, partitions=8)
+    expected = df.withColumn("n", F.row_number().over(Window.partitionBy("client").orderBy(*order)).cast("long"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert seen[0].where("client = 'hot'").select("__task").distinct().count() > 1
