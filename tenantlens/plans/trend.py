@@ -180,6 +180,16 @@ def late_events_missed(events: DataFrame, cutoff: dt.date, loaded_since) -> Data
     )
 
 
+def late_events_absorbed(events: DataFrame, cutoff: dt.date, loaded_since) -> DataFrame:
+    """Events loaded at or after ``loaded_since`` that a refresh with
+    ``cutoff`` does absorb, because they are dated on or after the cutoff,
+    per client, account and month."""
+    absorbed = events.where((F.col("loaded_at") >= loaded_since) & (F.col("event_date") >= date_literal(cutoff)))
+    return absorbed.groupBy("client_id", "account_id", month_start("event_date").alias("event_month")).agg(
+        F.count(F.lit(1)).alias("absorbed_events")
+    )
+
+
 def reconcile_trends(incremental: DataFrame, full: DataFrame) -> DataFrame:
     """Keys where two trends disagree on total or previous count (NULLs equal),
     or that exist on one side only."""
