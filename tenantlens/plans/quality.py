@@ -10,6 +10,7 @@ over the stored tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,10 +137,14 @@ def quality_top_channels_job(spark: SparkSession, source_dir: str, store: str |
 
 
 def quality_report_job(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    """Build the tested marts, then run all 44 declared tests."""
+    """Build the two tested marts (as concurrent jobs), then run all 44
+    declared tests over the stored marts, the staged views and the sources."""
     models = {**_raw_models(spark, source_dir), **_staged_models(spark, source_dir)}
-    models["efficient_campaigns"] = marts.efficient_campaigns_job(spark, source_dir, store)
-    models["top_channels_per_client"] = marts.top_channels_per_client_job(spark, source_dir, store)
+    builders = {"efficient_campaigns": marts.efficient_campaigns_job,
+                "top_channels_per_client": marts.top_channels_per_client_job}
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        built = {name: pool.submit(job, spark, source_dir, store) for name, job in builders.items()}
+        models.update({name: task.result() for name, task in built.items()})
     return quality_report(models, DEFAULT_RULES)
 
 
