@@ -31,6 +31,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (0 when it does not exist),
+    read from file-system metadata only."""
+    fs, jpath = _hadoop(spark, path)
+    if not fs.exists(jpath):
+        return 0
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing an older one."""
     fs, jpath = _hadoop(spark, path)
@@ -102,6 +111,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return df.select(*cols, *extra)
 
 
+# Staged rows up to this size are published by a single task; larger ones
+# are range-partitioned so that each task writes one or two partitions.
+SINGLE_WRITER_BYTES = 64 * 1024 * 1024
+
+
 class PartitionedTable:
     """A Parquet table partitioned by one column, rewritten through a
     recoverable commit.
@@ -192,7 +206,12 @@ class PartitionedTable:
             rows = self.spark.createDataFrame([], StructType.fromJson(json.loads(pending["schema"])))
         rows = rows.select(*[c for c in rows.columns if c != self.partition_by], self.partition_by)
         order = [self.partition_by, *self.cluster_by]
-        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        if stored_bytes(self.spark, staging) <= SINGLE_WRITER_BYTES:
+            # Small enough for one writer: one file per partition, no sampling job.
+            rows = rows.coalesce(1)
+        else:
+            rows = rows.repartitionByRange(*order)
+        writer = rows.sortWithinPartitions(*order).write
         if pending["mode"] == "partitions":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
