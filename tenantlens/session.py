@@ -1,8 +1,10 @@
 """Session settings and the storage locations a job writes to.
 
 Stored marts live under a store folder: the session setting
-``spark.tenantlens.store`` when given, else a ``tenantlens`` folder inside
-``spark.sql.warehouse.dir``.  On a cluster both name shared storage.
+``spark.tenantlens.store`` when given (set it to keep marts and the
+incremental trend across applications), else a folder of the current Spark
+application inside ``spark.sql.warehouse.dir``.  On a cluster both name
+shared storage.
 Streaming checkpoints and lineage cuts go to ``spark.checkpoint.dir``; it is
 only set here when the session has none.
 """
@@ -42,10 +44,14 @@ def build_session(app_name: str = "tenantlens", master: str | None = None, **set
 
 
 def store_root(spark: SparkSession) -> str:
-    """Folder that holds the stored marts of this session."""
+    """Folder that holds the stored marts of this session: the configured
+    store, else a folder of this Spark application inside the warehouse, so
+    that applications without a configured store never overwrite each
+    other's marts."""
     root = spark.conf.get(STORE_SETTING, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tenantlens"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/tenantlens/{spark.sparkContext.applicationId}"
     return root.rstrip("/")
 
 
