@@ -20,10 +20,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Materialize ``df`` and mark it for broadcast when it holds at most
-    ``max_rows`` rows; otherwise return it for an ordinary shuffle join."""
+    ``max_rows`` rows (by default ``BROADCAST_MAX_ROWS``); otherwise return
+    it for an ordinary shuffle join."""
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     stored = materialize(df)
-    if stored.count() <= max_rows:
+    if stored.count() <= limit:
         return F.broadcast(stored)
     return stored
