@@ -83,9 +83,20 @@ def build_all_marts(spark: SparkSession, source_dir: str, store: str | None = No
         rows = read_table(spark, f"{run_dir}/{name}", full_refresh[name].schema)
         write_table(rows, mart_path(spark, source_dir, name, store))
 
+    not_published = {}
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        for task in [pool.submit(publish_one, name) for name in built]:
-            task.result()
+        tasks = {pool.submit(publish_one, name): name for name in built}
+        for task in as_completed(tasks):
+            try:
+                task.result()
+            except Exception as exc:
+                not_published[tasks[task]] = exc
+    if not_published:
+        # The staged rows of a mart that failed to publish are its only new
+        # copy, so the run folder stays for a rerun or an inspection.
+        failed.update(not_published)
+        raise MartBuildError(f"marts not built: {sorted(failed)}; staged rows kept in {run_dir}") from next(
+            iter(not_published.values()))
     remove_own(spark, run_dir)
     if failed:
         raise MartBuildError(f"marts not built: {sorted(failed)}") from next(iter(failed.values()))

@@ -45,3 +45,18 @@ def test_a_failed_input_writes_no_mart(spark, scratch):
         build.build_all_marts(spark, src, store)
     after = {m: sorted(spark.read.parquet(mart_path(spark, src, m, store)).collect()) for m in build.LIVE_MARTS}
     assert after == before
+
+
+def test_a_failed_publish_is_reported_with_the_other_failures(spark, scratch, monkeypatch):
+    src, store = f"{scratch}/src", f"{scratch}/store"
+    _source(spark, src)
+    original = build.write_table
+
+    def failing(df, path, *args, **kwargs):
+        if path.endswith("/top_accounts") and "_build" not in path:
+            raise RuntimeError("publish stopped")
+        return original(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(build, "write_table", failing)
+    with pytest.raises(build.MartBuildError, match="top_accounts"):
+        build.build_all_marts(spark, src, store)
