@@ -12,13 +12,18 @@ from all events and upserts them, rewriting only the months it touches.
 Two boundaries are offered for the first recomputed month of an account:
 
 * ``seeded`` takes its previous count from the account's latest stored
-  month before the cutoff, so the refreshed table equals a full rebuild
-  when late events fall inside the lookback window;
+  month before the cutoff, so the refreshed dated months equal a full
+  rebuild when late events fall inside the lookback window;
 * ``window`` computes previous counts inside the recomputed months only,
   so each account's first recomputed month has no previous count.
 
 ``merge`` is the ``window`` refresh written as a keyed merge that refuses a
 batch holding a key twice.
+
+Undated events never enter a refresh, so each account's undated-month row
+keeps its stored values (including a previous count that may lag behind a
+grown latest month) until a full refresh rebuilds it.  The streaming trend,
+which folds every event in, keeps that row current.
 """
 
 from __future__ import annotations
@@ -131,7 +136,8 @@ def refresh_trend(spark: SparkSession, events: DataFrame, path: str, mode: str =
     cutoff is the latest stored month minus ``lookback_months``; months from
     the cutoff on are recomputed from all events (counts are recomputed,
     never added to, so a rerun does not double count) and upserted by
-    client, account and month.  Stored rows absent from the batch stay.
+    client, account and month.  Stored rows absent from the batch stay,
+    among them the undated-month rows, which only a full refresh rebuilds.
     When the stored columns differ from the trend's, the whole table is
     rewritten with the trend's columns (new ones NULL in old rows).
     A run interrupted while publishing is finished by the next run first.
