@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantlens.session import checkpoint_root
+from tenantlens.session import ensure_checkpoint_dir
 
 # Rows a broadcast side may hold; above it the join shuffles both sides.  The
 # sides broadcast here are narrow key sets (two or three short ids, under
@@ -16,7 +16,7 @@ BROADCAST_MAX_ROWS = 1_000_000
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and continue from there,
     cutting its lineage; lost executors then never recompute its inputs."""
-    checkpoint_root(df.sparkSession)
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

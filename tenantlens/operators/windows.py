@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Exact sum type of a peer mean: 20 integer digits and 18 decimals.
-PEER_SUM = DecimalType(38, 18)
+# Exact sum type of a peer mean: 26 integer digits (any cost of a
+# decimal(28,6) budget, summed over thousands of peers) and 12 decimals.
+PEER_SUM = DecimalType(38, 12)
 
 
 def previous_period(df: DataFrame, keys, period: str, value: str, name: str) -> DataFrame:
@@ -34,6 +35,6 @@ def peer_average(df: DataFrame, keys, value: str, name: str) -> DataFrame:
     # which partitions are combined; reruns give identical values.
     exact = F.col(value).cast(PEER_SUM)
     peers = df.groupBy(*[F.col(k).alias(peer_names[k]) for k in keys]).agg(
-        (F.sum(exact) / F.count(exact)).cast("double").alias(name))
+        F.try_divide(F.sum(exact), F.count(exact)).cast("double").alias(name))
     cond = [df[k].eqNullSafe(peers[peer_names[k]]) for k in keys]
     return df.join(peers, cond, "left").select(*[df[c] for c in df.columns], peers[name])

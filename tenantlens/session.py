@@ -63,9 +63,18 @@ def store_for_source(spark: SparkSession, source_dir: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the store if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The stable checkpoint folder of the session (``spark.checkpoint.dir``),
+    or one under the store when the session names none.  Streaming
+    checkpoints live below it, so a stream resumes across applications."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = store_root(spark) + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the SparkContext a checkpoint folder for ``DataFrame.checkpoint``
+    when it has none, taken from ``checkpoint_root``."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(spark))

@@ -25,10 +25,44 @@ def _check_parquet_schema(found: StructType, declared: StructType, path: str) ->
         raise SchemaMismatch(f"{path}: columns {got} differ from the declared {want}")
 
 
+def parquet_file_columns(spark: SparkSession, path: str) -> dict[str, set[str]]:
+    """Column names of every Parquet file under ``path``, read from the file
+    footers only.  Hidden files (``_`` or ``.`` prefix) are skipped, and the
+    ``name=value`` folders of a partitioned layout count as columns."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    base = fs.makeQualified(root).toString().rstrip("/")
+    files = fs.listFiles(root, True)
+    columns = {}
+    while files.hasNext():
+        file_path = files.next().getPath()
+        full = file_path.toString()
+        parts = full[len(base):].strip("/").split("/") if full.startswith(base) else [file_path.getName()]
+        if any(p.startswith(("_", ".")) for p in parts):
+            continue
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(file_path, conf))
+        try:
+            fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+            names = {fields.get(i).getName() for i in range(fields.size())}
+        finally:
+            reader.close()
+        names |= {p.split("=", 1)[0] for p in parts[:-1] if "=" in p}
+        columns[full] = names
+    return columns
+
+
 def load_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet files, failing when their schema differs from ``schema``.
-    The footers of all files are merged for the check, so one drifting file
-    among many is caught; no data pages are read."""
+    Every file's footer must name exactly the declared columns, and the
+    merged footer schema must carry the declared types; no data pages are
+    read for either check."""
+    declared = set(schema.fieldNames())
+    for file, names in parquet_file_columns(spark, path).items():
+        if names != declared:
+            raise SchemaMismatch(f"{file}: columns {sorted(names)} differ from the declared {sorted(declared)}")
     found = spark.read.option("mergeSchema", True).parquet(path).schema
     _check_parquet_schema(found, schema, path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
@@ -12,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from tenantlens.operators.staging import null_key_profile, stage_events
 from tenantlens.plans.loading import load_raw_events, load_seed_tables
 from tenantlens.sources.loaders import SchemaMismatch, load_raw
-from tenantlens.sources.schemas import RAW_ACCOUNTS, RAW_EVENTS
+from tenantlens.sources.schemas import RAW_ACCOUNTS, RAW_AD_SPEND, RAW_EVENTS
 from tests.conftest import event, raw_events
 
 HEADER = "event_id,campaign_id,client_id,event_date,event_type,account_id,revenue_influenced,loaded_at"
@@ -98,3 +100,18 @@ def test_staging_drops_only_null_keys(spark):
     assert str([r for r in staged if r.event_id == "e1"][0].revenue_influenced) == "1.234568"
     profile = {r.missing_columns: r.rows_dropped for r in null_key_profile(raw, "raw_events").collect()}
     assert profile == {"account_id": 1, "event_id,client_id": 1}
+
+
+def test_one_parquet_file_missing_a_column_fails_the_load(spark, scratch):
+    folder = os.path.join(scratch, "spend")
+    os.makedirs(folder)
+    full = pa.table({"campaign_id": ["k1"], "spend_date": pa.array([dt.date(2025, 1, 1)]), "spend_amount": [1.0]})
+    pq.write_table(full, os.path.join(folder, "a.parquet"))
+    pq.write_table(full.drop(["spend_amount"]), os.path.join(folder, "b.parquet"))
+    with pytest.raises(SchemaMismatch, match="b.parquet"):
+        load_raw(spark, folder, RAW_AD_SPEND)
+    good = os.path.join(scratch, "good")
+    os.makedirs(good)
+    pq.write_table(full, os.path.join(good, "a.parquet"))
+    pq.write_table(full, os.path.join(good, "c.parquet"))
+    assert load_raw(spark, good, RAW_AD_SPEND).count() == 2
