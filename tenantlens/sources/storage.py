@@ -31,6 +31,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names an existing file (not a folder)."""
+    fs, jpath = _hadoop(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path`` (0 when it does not exist),
     read from file-system metadata only."""

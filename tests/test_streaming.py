@@ -84,3 +84,11 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     doubled = {(r.client_id, r.account_id, r.event_month): r.total_events for r in
                T.trend_table(spark, os.path.join(scratch, "trend")).read().collect()}
     assert doubled == {k: 2 * v for k, v in single.items()}
+
+
+def test_stream_reads_a_folder_named_like_a_file(spark, scratch):
+    rows = _landing_rows()
+    landing = os.path.join(scratch, "raw_events.parquet")
+    raw_events(spark, rows).repartition(3).write.parquet(landing)
+    got = stream_stage_events(spark, landing, os.path.join(scratch, "staged"), os.path.join(scratch, "q"))
+    assert got.count() == stage_events(raw_events(spark, rows)).count()
