@@ -145,11 +145,11 @@ def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         counts[shard] += n
     places = docs.sparkSession.createDataFrame(places, "__r long, __shard int, __offset long")
     row = F.row_number().over(Window.partitionBy("__range").orderBy("__a", "__b"))
-    out = docs.withColumns(keys).withColumn("__range", _range_finder(splitters)("__a", "__b"))
+    out = docs.withColumns(keys | {"__size": size}).withColumn("__range", _range_finder(splitters)("__a", "__b"))
     out = out.withColumn("__row", row).join(lookup(places), F.col("__range") == F.col("__r"))
     return out.withColumns({
-        "size": size, "shard": F.col("__shard"), "slot": F.col("__offset") + F.col("__row") - 1,
-    }).drop("__a", "__b", "__range", "__row", "__r", "__shard", "__offset")
+        "size": F.col("__size"), "shard": F.col("__shard"), "slot": F.col("__offset") + F.col("__row") - 1,
+    }).drop("__a", "__b", "__size", "__range", "__row", "__r", "__shard", "__offset")
 
 
 def sharded_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
