@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tenantlens.plans import marts, trend
 from tenantlens.plans.inputs import mart_path, raw
 from tenantlens.plans.loading import stage_view
+from tenantlens.sources.schemas import TREND
 from tenantlens.sources.storage import read_table, remove_own, write_table
 
 LIVE_MARTS = (
@@ -81,7 +82,7 @@ def build_all_marts(spark: SparkSession, source_dir: str, store: str | None = No
 
     def publish_one(name: str) -> None:
         rows = read_table(spark, f"{run_dir}/{name}", full_refresh[name].schema)
-        write_table(rows, mart_path(spark, source_dir, name, store))
+        write_table(rows, mart_path(spark, source_dir, name, store), computed=True)
 
     not_published = {}
     with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -101,8 +102,9 @@ def build_all_marts(spark: SparkSession, source_dir: str, store: str | None = No
     if failed:
         raise MartBuildError(f"marts not built: {sorted(failed)}") from next(iter(failed.values()))
 
+    schemas = {name: df.schema for name, df in full_refresh.items()} | {trend.INCREMENTAL_TREND: TREND}
     counts = [
-        spark.read.parquet(mart_path(spark, source_dir, name, store)).agg(F.count(F.lit(1)).alias("rows"))
+        read_table(spark, mart_path(spark, source_dir, name, store), schemas[name]).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("mart"), "rows")
         for name in LIVE_MARTS
     ]

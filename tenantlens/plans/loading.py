@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tenantlens.operators.staging import STAGERS
 from tenantlens.plans.inputs import mart_path
-from tenantlens.sources.loaders import load_raw, source_path
+from tenantlens.sources.loaders import load_raw, read_source, source_path
 from tenantlens.sources.schemas import RAW_SCHEMAS
-from tenantlens.sources.storage import read_table, write_table
+from tenantlens.sources.storage import read_table, replace_tables, write_table
 
 
 def load_table(spark: SparkSession, path: str, table: str, target: str, fmt: str | None = None) -> DataFrame:
@@ -34,10 +34,14 @@ def load_raw_events(spark: SparkSession, path: str, target: str, fmt: str | None
 def load_seed_tables(spark: SparkSession, campaigns_path: str, accounts_path: str, target_dir: str,
                      fmt: str | None = None) -> DataFrame:
     """Load the campaign and account seed files into raw tables, replacing
-    both in full; one row per table with the rows it now holds."""
+    both in full; one row per table with the rows it now holds.  If either
+    file fails to load, both tables stay as they were."""
+    paths = {"raw_campaigns": campaigns_path, "raw_accounts": accounts_path}
+    targets = {table: f"{target_dir.rstrip('/')}/{table}" for table in paths}
+    replace_tables({targets[t]: load_raw(spark, path, RAW_SCHEMAS[t], fmt) for t, path in paths.items()})
     counts = []
-    for table, path in (("raw_campaigns", campaigns_path), ("raw_accounts", accounts_path)):
-        stored = load_table(spark, path, table, f"{target_dir.rstrip('/')}/{table}", fmt)
+    for table, target in targets.items():
+        stored = read_table(spark, target, RAW_SCHEMAS[table])
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
             F.lit(table).alias("table_name"), "rows_loaded"))
     return reduce(lambda a, b: a.unionByName(b), counts)
@@ -75,8 +79,7 @@ def load_ad_spend_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stage_job(table: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        raw = load_raw(spark, source_path(source_dir, table), RAW_SCHEMAS[table], "parquet")
-        return stage_view(spark, raw, table)
+        return stage_view(spark, read_source(spark, source_dir, table), table)
 
     job.__name__ = "stage_" + table.removeprefix("raw_") + "_job"
     job.__doc__ = f"The staged view of {table}, registered in the session."

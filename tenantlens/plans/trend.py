@@ -35,12 +35,12 @@ from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import date_literal, momentum_label, month_start, period_change, utc_date, utc_instant
 from tenantlens.operators.incremental import (
-    assert_unique_keys,
     cutoff_date,
     same_columns,
     sync_columns,
     upsert_delete_insert,
 )
+from tenantlens.operators.joins import materialize
 from tenantlens.operators.staging import with_staged_views
 from tenantlens.operators.windows import previous_period
 from tenantlens.plans.inputs import mart_path, publish, staged
@@ -88,11 +88,12 @@ def account_momentum(trend: DataFrame) -> DataFrame:
     return latest.select(*ACCOUNT_KEYS, "latest.*").withColumn("label", momentum_label("mom_change"))
 
 
-def approx_engaged_accounts(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct accounts per client and month (HyperLogLog++ with
-    the given relative standard deviation); NULL dates form a NULL month."""
+def approx_engaged_accounts(events: DataFrame) -> DataFrame:
+    """Approximate distinct accounts per client and month from a HyperLogLog
+    sketch of 2^14 registers, which is exact for small groups and within 5% for
+    large ones; NULL dates form a NULL month."""
     return events.groupBy("client_id", month_start("event_date").alias("event_month")).agg(
-        F.approx_count_distinct("account_id", relative_error).cast("double").alias("engaged_accounts_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", 14)).cast("double").alias("engaged_accounts_estimate")
     )
 
 
@@ -140,27 +141,31 @@ def refresh_trend(spark: SparkSession, events: DataFrame, path: str, mode: str =
     among them the undated-month rows, which only a full refresh rebuilds.
     When the stored columns differ from the trend's, the whole table is
     rewritten with the trend's columns (new ones NULL in old rows).
-    A run interrupted while publishing is finished by the next run first.
+    A run interrupted while publishing is finished by the next run first, which
+    then keeps that run's cutoff, so that the rerun gives the same table.
     Returns the stored table, or None when ``read_back`` is false.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     table = trend_table(spark, path)
-    table.recover()
-    if full_refresh or not table.exists():
+    finished = table.recover() or {}
+    if full_refresh or finished.get("kind") == "full" or not table.exists():
         table.replace(engagement_trend(events), {"kind": "full"})
         return table.read() if read_back else None
 
     stored_raw = table.read_as_stored()
-    cutoff = cutoff_date(stored_raw, "event_month", lookback_months)
+    if "cutoff" in finished:
+        cutoff = dt.date.fromisoformat(finished["cutoff"])
+    else:
+        cutoff = cutoff_date(stored_raw, "event_month", lookback_months)
     counts = recompute_batch(events, cutoff)
     stored = sync_columns(stored_raw, TREND)
     if mode == "seeded":
         batch = seeded_batch(counts, stored, cutoff)
     else:
         batch = with_previous(counts)
-    if mode == "merge":
-        assert_unique_keys(batch, TREND_KEYS)
+    # Its months, keys and rows are all needed; the events are read once for them.
+    batch = materialize(batch)
     note = {"kind": mode, "cutoff": cutoff.isoformat()}
     if not same_columns(stored_raw.schema, TREND, ignore=("event_month",)):
         table.replace(upsert_delete_insert(stored, batch, TREND_KEYS), note)
@@ -253,7 +258,10 @@ def backfill_trend(spark: SparkSession, events: DataFrame, path: str, mode: str
     stored.  Each run's table is stored, which also cuts the lineage between
     runs.  Returns the final stored trend.
     """
-    for i, month in enumerate(landing_months(events)):
+    months = landing_months(events)
+    if not months:
+        return refresh_trend(spark, events, path, mode, full_refresh=True)
+    for i, month in enumerate(months):
         until = utc_instant(f"{_next_month(month).isoformat()} 00:00:00")
         refresh_trend(spark, events.where(F.col("loaded_at") < until), path, mode,
                       full_refresh=(i == 0), read_back=False)

@@ -9,11 +9,16 @@ including a trailing empty last field, read as NULL with either line ending.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenantlens.sources.schemas import RAW_SCHEMAS
 
 
+# Columns of free text, whose quoted values may run over several lines.
+FREE_TEXT = frozenset(["account_name", "campaign_name"])
+
+
 class SchemaMismatch(ValueError):
     """A landing file's columns or types differ from the declared schema."""
 
@@ -25,42 +30,35 @@ def _check_parquet_schema(found: StructType, declared: StructType, path: str) ->
         raise SchemaMismatch(f"{path}: columns {got} differ from the declared {want}")
 
 
-def parquet_file_columns(spark: SparkSession, path: str) -> dict[str, set[str]]:
-    """Column names of every Parquet file under ``path``, read from the file
-    footers only.  Hidden files (``_`` or ``.`` prefix) are skipped, and the
-    ``name=value`` folders of a partitioned layout count as columns."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    base = fs.makeQualified(root).toString().rstrip("/")
-    files = fs.listFiles(root, True)
-    columns = {}
-    while files.hasNext():
-        file_path = files.next().getPath()
-        full = file_path.toString()
-        parts = full[len(base):].strip("/").split("/") if full.startswith(base) else [file_path.getName()]
-        if any(p.startswith(("_", ".")) for p in parts):
-            continue
-        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
-            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(file_path, conf))
-        try:
-            fields = reader.getFooter().getFileMetaData().getSchema().getFields()
-            names = {fields.get(i).getName() for i in range(fields.size())}
-        finally:
-            reader.close()
-        names |= {p.split("=", 1)[0] for p in parts[:-1] if "=" in p}
-        columns[full] = names
-    return columns
+def parquet_column_sets(spark: SparkSession, path: str) -> dict[frozenset[str], str]:
+    """The different sets of column names that the Parquet files under ``path``
+    have, each with one of its files.  Executors read the footers, and only the
+    sets reach the driver.  The ``name=value`` folders of a partitioned layout
+    count as columns."""
+    root = path.rstrip("/")
+
+    def footers(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        for batch in batches:
+            files = batch.column("path").to_pylist()
+            names = [sorted(pq.read_schema(pa.BufferReader(c.as_buffer())).names) for c in batch.column("content")]
+            yield pa.RecordBatch.from_arrays([pa.array(files, pa.string()), pa.array(names, pa.list_(pa.string()))], ["path", "names"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path", "content")
+    folders = F.regexp_extract_all("path", F.lit("/([^/=]+)=[^/]*(?=/)"), F.lit(1))
+    found = files.mapInArrow(footers, "path string, names array<string>").withColumn("folders", folders)
+    sets = found.groupBy(F.array_sort(F.array_union("names", "folders")).alias("names")).agg(F.min("path").alias("path"))
+    return {frozenset(r.names): r.path for r in sets.collect()}
 
 
 def load_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet files, failing when their schema differs from ``schema``.
-    Every file's footer must name exactly the declared columns, and the
-    merged footer schema must carry the declared types; no data pages are
-    read for either check."""
+    """Read landed Parquet files, failing when their schema differs from
+    ``schema``: every file must have exactly the declared columns, and the
+    merged schema the declared types."""
     declared = set(schema.fieldNames())
-    for file, names in parquet_file_columns(spark, path).items():
+    for names, file in parquet_column_sets(spark, path).items():
         if names != declared:
             raise SchemaMismatch(f"{file}: columns {sorted(names)} differ from the declared {sorted(declared)}")
     found = spark.read.option("mergeSchema", True).parquet(path).schema
@@ -71,14 +69,18 @@ def load_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV files with ``schema``: the header must name the declared
     columns, empty fields are NULL and any unparseable value fails the read.
-    Timestamps without a zone are taken as UTC."""
+    Timestamps without a zone are taken as UTC.  Quoted fields may hold commas,
+    backslashes and doubled quotes, and in tables with free text (``FREE_TEXT``)
+    also line breaks, for which Spark reads each file in one task."""
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
-        .option("multiLine", False)
+        .option("multiLine", not FREE_TEXT.isdisjoint(schema.fieldNames()))
+        .option("escape", '"')
+        .option("dateFormat", "yyyy-MM-dd")
         .option("timeZone", "UTC")
         .csv(path)
     )
@@ -101,8 +103,9 @@ def source_path(source_dir: str, table: str) -> str:
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """One raw table of a source folder, with its declared schema."""
-    return load_raw(spark, source_path(source_dir, table), RAW_SCHEMAS[table], "parquet")
+    """One raw table of a source folder, with its declared schema.  Files are
+    checked against it when they are loaded, not each time they are read."""
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(source_path(source_dir, table))
 
 
 def register_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

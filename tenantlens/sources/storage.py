@@ -37,15 +37,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (0 when it does not exist),
-    read from file-system metadata only."""
-    fs, jpath = _hadoop(spark, path)
-    if not fs.exists(jpath):
-        return 0
-    return int(fs.getContentSummary(jpath).getLength())
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing an older one."""
     fs, jpath = _hadoop(spark, path)
@@ -82,10 +73,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def write_table(df: DataFrame, path: str, partition_by=None, cluster_by=None) -> None:
-    """Replace the table at ``path`` in full.  With ``partition_by`` each value
-    gets its own folder (NULL in a folder of its own) and rows are sorted by
-    ``cluster_by`` inside each file, so min/max statistics let readers skip."""
+def _write(df: DataFrame, path: str, partition_by=None, cluster_by=None) -> None:
     if partition_by:
         keys = [partition_by] if isinstance(partition_by, str) else list(partition_by)
         order = [*keys, *(cluster_by or ())]
@@ -99,6 +87,32 @@ def write_table(df: DataFrame, path: str, partition_by=None, cluster_by=None) ->
         df.write.mode("overwrite").parquet(path)
 
 
+def replace_tables(tables: dict[str, DataFrame], partition_by=None, cluster_by=None, computed: bool = False) -> None:
+    """Replace the tables at the given paths in full, or none of them: rows for
+    a path that exists are first computed beside it, so that a query that fails
+    leaves every stored table as it was.  Rows that are ``computed`` already,
+    as they come straight from files, are written at once."""
+    staged = {}
+    for path, df in tables.items():
+        if not computed and (len(tables) > 1 or path_exists(df.sparkSession, path)):
+            staging = f"{path.rstrip('/')}__staged/{uuid.uuid4().hex}"
+            _write(df, staging)
+            staged[staging] = df.sparkSession
+            tables = tables | {path: df.sparkSession.read.schema(df.schema).parquet(staging)}
+    for path, df in tables.items():
+        _write(df, path, partition_by, cluster_by)
+    for staging, spark in staged.items():
+        remove_own(spark, staging)
+
+
+def write_table(df: DataFrame, path: str, partition_by=None, cluster_by=None, computed: bool = False) -> None:
+    """Replace the table at ``path`` in full; it stays as it was if ``df``
+    fails.  With ``partition_by`` each value gets its own folder (NULL in a
+    folder of its own) and rows are sorted by ``cluster_by`` inside each file,
+    so min/max statistics let readers skip."""
+    replace_tables({path: df}, partition_by, cluster_by, computed)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a stored table back.  Columns follow ``schema``'s order and types
     where given (partition columns read back last otherwise); stored columns
@@ -117,11 +131,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return df.select(*cols, *extra)
 
 
-# Staged rows up to this size are published by a single task; larger ones
-# are range-partitioned so that each task writes one or two partitions.
-SINGLE_WRITER_BYTES = 64 * 1024 * 1024
-
-
 class PartitionedTable:
     """A Parquet table partitioned by one column, rewritten through a
     recoverable commit.
@@ -170,13 +179,15 @@ class PartitionedTable:
         self._commit(df, "partitions", note)
 
     def recover(self) -> dict | None:
-        """Finish a publish that an earlier run left pending; returns its note."""
+        """Finish a publish that an earlier run left pending and return its note;
+        None when there was nothing to finish."""
         text = read_text(self.spark, self._pending_path())
         if not text:
             return None
         pending = json.loads(text)
-        if read_text(self.spark, self._done_path(pending["token"])) is None:
-            self._publish(pending)
+        if read_text(self.spark, self._done_path(pending["token"])) is not None:
+            return None
+        self._publish(pending)
         return pending.get("note")
 
     def last_note(self) -> dict | None:
@@ -212,12 +223,7 @@ class PartitionedTable:
             rows = self.spark.createDataFrame([], StructType.fromJson(json.loads(pending["schema"])))
         rows = rows.select(*[c for c in rows.columns if c != self.partition_by], self.partition_by)
         order = [self.partition_by, *self.cluster_by]
-        if stored_bytes(self.spark, staging) <= SINGLE_WRITER_BYTES:
-            # Small enough for one writer: one file per partition, no sampling job.
-            rows = rows.coalesce(1)
-        else:
-            rows = rows.repartitionByRange(*order)
-        writer = rows.sortWithinPartitions(*order).write
+        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
         if pending["mode"] == "partitions":
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:

@@ -8,17 +8,21 @@ updates its own month and the next month's previous value.  Only the
 months holding a changed row are rewritten.
 
 Counts are added, so a batch must be applied once.  The table's commit
-note records the last applied batch id: a batch that Spark replays after a
-stop or failure is skipped if it was applied, and a publish that was cut
-short is finished before the next batch.
+note records the stream and its last applied batch id: a batch that Spark
+replays after a stop or failure is skipped if it was applied, and a publish
+that was cut short is finished before the next batch.  A stream with a new
+checkpoint folder reads all files again, and so builds the table anew.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.operators.incremental import upsert_delete_insert
+from tenantlens.operators.joins import materialize
 from tenantlens.operators.staging import STAGED_VIEWS_SQL, quarantined_rows, stage_events
 from tenantlens.operators.windows import previous_period
 from tenantlens.plans.inputs import mart_path
@@ -32,7 +36,7 @@ from tenantlens.plans.trend import (
 )
 from tenantlens.sources.loaders import source_path
 from tenantlens.sources.schemas import TREND, TREND_KEYS
-from tenantlens.sources.storage import write_table
+from tenantlens.sources.storage import read_text, write_table, write_text
 from tenantlens.streaming.sources import read_event_stream, stream_checkpoint
 
 
@@ -61,7 +65,8 @@ def apply_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
 class TrendStreamWriter:
     """``foreachBatch`` function that folds each micro-batch into the trend."""
 
-    def __init__(self, trend_path: str, quarantine_path: str):
+    def __init__(self, trend_path: str, quarantine_path: str, stream: str):
+        self.stream = stream
         self.trend_path = trend_path
         self.quarantine_path = quarantine_path.rstrip("/")
 
@@ -69,34 +74,43 @@ class TrendStreamWriter:
         spark = batch.sparkSession
         table = trend_table(spark, self.trend_path)
         table.recover()
-        applied = (table.last_note() or {}).get("stream_batch", -1) if table.exists() else -1
-        if batch_id <= applied:
+        note = (table.last_note() or {}) if table.exists() else {}
+        known = note.get("stream") == self.stream
+        if known and batch_id <= note["stream_batch"]:
             return
+        if note and not known and batch_id > 0:
+            raise ValueError(f"{self.trend_path} was written by another stream; start this one with a new checkpoint folder")
         # The batch is read twice (quarantine, then counts): re-reading its
         # landing files is cheaper than caching them.  The quarantine folder of
         # a batch is rewritten whole on a replay, so its rows appear once.
         write_table(quarantined_rows(batch, "raw_events"), f"{self.quarantine_path}/batch_id={batch_id}")
-        self._fold(spark, table, events_by_month(stage_events(batch)), batch_id)
+        self._fold(spark, table, events_by_month(stage_events(batch)), batch_id, anew=not known)
 
-    def _fold(self, spark: SparkSession, table, added: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.replace(with_previous(added), {"stream_batch": batch_id})
+    def _fold(self, spark: SparkSession, table, added: DataFrame, batch_id: int, anew: bool) -> None:
+        note = {"stream": self.stream, "stream_batch": batch_id}
+        if anew:
+            table.replace(with_previous(added), note)
             return
+        added = materialize(added)
         stored = table.read()
-        changed = apply_counts(stored, added)
+        changed = materialize(apply_counts(stored, added))
         # Months are bounded by the calendar, so the changed-month list is
         # broadcast; the NULL month matches itself.
         months = F.broadcast(changed.select(F.col("event_month").alias("changed_month")).distinct())
         touched = stored.join(months, F.col("event_month").eqNullSafe(F.col("changed_month")), "left_semi")
-        table.replace_partitions(upsert_delete_insert(touched, changed, TREND_KEYS), {"stream_batch": batch_id})
+        table.replace_partitions(upsert_delete_insert(touched, changed, TREND_KEYS), note)
 
 
 def start_trend_stream(spark: SparkSession, landing_path: str, trend_path: str, quarantine_path: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream that maintains the trend at ``trend_path``."""
     events = read_event_stream(spark, landing_path, max_files_per_trigger)
-    writer = (events.writeStream.foreachBatch(TrendStreamWriter(trend_path, quarantine_path))
-              .option("checkpointLocation", stream_checkpoint(spark, trend_path, "engagement_trend")))
+    checkpoint = stream_checkpoint(spark, trend_path, "engagement_trend")
+    identity = f"{checkpoint}/stream_identity"
+    if read_text(spark, identity) is None:
+        write_text(spark, identity, uuid.uuid4().hex)
+    fold = TrendStreamWriter(trend_path, quarantine_path, read_text(spark, identity))
+    writer = events.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -60,3 +60,10 @@ def test_a_failed_publish_is_reported_with_the_other_failures(spark, scratch, mo
     monkeypatch.setattr(build, "write_table", failing)
     with pytest.raises(build.MartBuildError, match="top_accounts"):
         build.build_all_marts(spark, src, store)
+
+
+def test_marts_build_without_events(spark, scratch):
+    src, store = f"{scratch}/src", f"{scratch}/store"
+    _source(spark, src)
+    raw_events(spark, []).write.mode("overwrite").parquet(f"{src}/raw_events.parquet")
+    assert {r.mart: r.rows for r in build.build_all_marts(spark, src, store).collect()} == dict.fromkeys(build.LIVE_MARTS, 0)

@@ -115,3 +115,35 @@ def test_one_parquet_file_missing_a_column_fails_the_load(spark, scratch):
     pq.write_table(full, os.path.join(good, "a.parquet"))
     pq.write_table(full, os.path.join(good, "c.parquet"))
     assert load_raw(spark, good, RAW_AD_SPEND).count() == 2
+
+
+ACCOUNT_HEADER = "account_id,account_name,industry,employee_count,client_id\n"
+
+
+def test_quoted_csv_text_loads_unchanged(spark, scratch):
+    # Made-up names with what free text may hold.
+    names = ['Say "hi" now', 'A "b", c', "back\\slash\\", "two\nlines", "Zoë, Ltd"]
+    text = ACCOUNT_HEADER + "".join(f'a{i},"{n.replace(chr(34), chr(34) * 2)}",Retail,3,c1\n' for i, n in enumerate(names))
+    path = _write(os.path.join(scratch, "a.csv"), text)
+    assert [r.account_name for r in load_raw(spark, path, RAW_ACCOUNTS).orderBy("account_id").collect()] == names
+
+
+@pytest.mark.parametrize("date", ["2025", "2025-01-01 garbage"])
+def test_half_a_date_fails_the_load(spark, scratch, date):
+    path = _write(os.path.join(scratch, "s.csv"), f"campaign_id,spend_date,spend_amount\nk1,{date},1.0\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load_raw(spark, path, RAW_AD_SPEND).collect()
+
+
+def test_a_failed_load_keeps_both_seed_tables(spark, scratch):
+    camp = _write(os.path.join(scratch, "c.csv"), "campaign_id,client_id,channel,campaign_name,start_date,end_date,budget\n"
+                                                    "k1,c1,email,Spring,2025-01-01,2025-02-01,100\n")
+    acc = _write(os.path.join(scratch, "a.csv"), ACCOUNT_HEADER + "a1,Co,Retail,3,c1\n")
+    target = os.path.join(scratch, "raw")
+    load_seed_tables(spark, camp, acc, target, "csv").collect()
+    _write(camp, open(camp).read() + "k2,c1,email,Summer,2025-01-01,2025-02-01,100\n")
+    _write(acc, ACCOUNT_HEADER + "a1,Co,Retail,many,c1\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load_seed_tables(spark, camp, acc, target, "csv")
+    assert spark.read.parquet(f"{target}/raw_campaigns").count() == 1
+    assert spark.read.parquet(f"{target}/raw_accounts").count() == 1

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from tenantlens.operators.staging import stage_events
 from tenantlens.plans import trend as T
 from tenantlens.streaming.engagement_trend import TrendStreamWriter, stream_account_engagement_trend
@@ -74,7 +76,7 @@ def test_stream_trend_equals_batch_trend_across_restarts(spark, scratch):
 def test_replayed_batch_is_not_counted_twice(spark, scratch):
     rows = _landing_rows()
     batch = raw_events(spark, rows)
-    writer = TrendStreamWriter(os.path.join(scratch, "trend"), os.path.join(scratch, "quarantine"))
+    writer = TrendStreamWriter(os.path.join(scratch, "trend"), os.path.join(scratch, "quarantine"), "stream-1")
     writer(batch, 0)
     writer(batch, 0)
     got = T.trend_table(spark, os.path.join(scratch, "trend")).read().collect()
@@ -92,3 +94,16 @@ def test_stream_reads_a_folder_named_like_a_file(spark, scratch):
     raw_events(spark, rows).repartition(3).write.parquet(landing)
     got = stream_stage_events(spark, landing, os.path.join(scratch, "staged"), os.path.join(scratch, "q"))
     assert got.count() == stage_events(raw_events(spark, rows)).count()
+
+
+def test_a_new_checkpoint_folder_builds_the_trend_anew(spark, scratch):
+    rows = _landing_rows()
+    trend, quarantine = os.path.join(scratch, "trend"), os.path.join(scratch, "quarantine")
+    TrendStreamWriter(trend, quarantine, "stream-1")(raw_events(spark, rows[:30]), 0)
+    # The second stream starts over: its first batch has the old file and a new one.
+    second = TrendStreamWriter(trend, quarantine, "stream-2")
+    second(raw_events(spark, rows), 0)
+    got = T.trend_table(spark, trend).read().collect()
+    assert sorted(got, key=str) == sorted(T.engagement_trend(stage_events(raw_events(spark, rows))).collect(), key=str)
+    with pytest.raises(ValueError, match="another stream"):
+        TrendStreamWriter(trend, quarantine, "stream-3")(raw_events(spark, rows), 4)

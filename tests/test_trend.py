@@ -216,3 +216,33 @@ def test_partitioned_publish_round_trips_and_keeps_other_months(spark, scratch):
     table.replace_partitions(one)
     got = {r.event_month: r.total_events for r in table.read().collect()}
     assert got == {dt.date(2025, 1, 1): 2, dt.date(2025, 2, 1): 30, dt.date(2025, 3, 1): 1, None: 1}
+
+
+@pytest.mark.parametrize("mode", T.MODES)
+def test_a_rerun_after_a_stop_keeps_the_cutoff(spark, scratch, monkeypatch, mode):
+    rows = [event(f"e{m}{i}", "c1", "a1", f"2025-{m:02d}-05") for m in range(1, 7) for i in range(m)]
+    later = rows + [event(f"n{m}", "c1", "a1", f"2025-{m:02d}-09") for m in (7, 8, 9)]
+    whole, broken = f"{scratch}/whole", f"{scratch}/broken"
+    for path in (whole, broken):
+        T.refresh_trend(spark, staged_events(spark, rows), path, mode)
+    expected = sorted(T.refresh_trend(spark, staged_events(spark, later), whole, mode).collect())
+    original = PartitionedTable._publish
+    monkeypatch.setattr(PartitionedTable, "_publish", lambda self, pending: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        T.refresh_trend(spark, staged_events(spark, later), broken, mode)
+    monkeypatch.setattr(PartitionedTable, "_publish", original)
+    assert sorted(T.refresh_trend(spark, staged_events(spark, later), broken, mode).collect()) == expected
+
+
+def test_a_backfill_without_events_is_empty(spark, scratch):
+    assert T.backfill_trend(spark, staged_events(spark, []), f"{scratch}/backfill").collect() == []
+
+
+def test_approximate_accounts_stay_within_five_percent(spark):
+    # 4,000 small groups of 1 to 20 accounts and one group of 30,000.
+    small = spark.range(4000).selectExpr("concat('c', id) client_id", "explode(sequence(0, id % 20)) n")
+    large = spark.range(30_000).selectExpr("'big' client_id", "id n")
+    events = small.unionByName(large).selectExpr("client_id", "concat(client_id, '-', n) account_id", "date'2025-01-02' event_date")
+    exact = events.groupBy("client_id").agg({"account_id": "count"}).withColumnRenamed("count(account_id)", "n")
+    off = T.approx_engaged_accounts(events).join(exact, "client_id").where("abs(engaged_accounts_estimate - n) > 0.05 * n")
+    assert off.count() == 0
