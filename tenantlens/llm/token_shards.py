@@ -71,7 +71,7 @@ def record_bytes(length: int) -> int:
     return HEADER.itemsize + 2 * length + len(MARK)
 
 
-def write_token_shards(docs: DataFrame, ranks: bytes, folder: str, length: int = 512, shard_bytes: int = 32 << 20, key: int = 0) -> None:
+def write_token_shards(docs: DataFrame, ranks: bytes, folder: str, length: int = 512, shard_bytes: int = 16 << 20, key: int = 0) -> None:
     """Write the sequences of documents (doc_id, text) to shard files in a new `folder`.
 
     `ranks` is the content of a tiktoken vocabulary file.  A shard takes about
