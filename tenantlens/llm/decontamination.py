@@ -113,6 +113,7 @@ class Index:
             base += len(values)
         self.values = np.concatenate([*self.values, np.zeros(WINDOW, dtype=np.uint64)])
         hashed, item, at, view = (np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (zip(*parts) if parts else [()] * 4))
+        hashed = hashed.astype(np.uint64)
         order = np.argsort(hashed, kind="stable")
         self.hashed, self.item, self.at, self.view = hashed[order], item[order], at[order], view[order]
         self.bits = np.zeros(1 << 22, dtype=bool)
