@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.llm.tables import read_table
+from tenantlens.llm.tables import bound_batches, read_table
 from tenantlens.llm.words import byte_hashes, hash_words, mix, text_slices
 
 WINDOW = 8
@@ -179,6 +179,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks") -> Da
     and empty texts hold nothing, and items of fewer than eight tokens are too
     short to tell.  The benchmark is broadcast in blocks of bounded size.
     """
+    bound_batches(docs.sparkSession)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, leaks = max(1, math.ceil(size / BLOCK_BYTES)), []
     for block in range(blocks):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlens.llm.groups import components, in_blocks, whole_tasks
-from tenantlens.llm.tables import lookup, read_table, saved
+from tenantlens.llm.tables import bound_batches, lookup, read_table, saved
 from tenantlens.llm.words import mix, shingle_set, word_hashes
 
 SYMBOLS = 32
@@ -163,6 +163,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     part; a group of only such rows has a null component_id.  A pair of exactly
     80% is missed by the signatures once in about 10,000.
     """
+    bound_batches(docs.sparkSession)
     sketches = saved(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         _sketch(length), "doc_id long, text_hash long, n_shingles long, node long, signature binary"))
     nodes = sketches.where("node is not null").groupBy("node").agg(

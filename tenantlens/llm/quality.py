@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.llm.tables import read_table
+from tenantlens.llm.tables import bound_batches, read_table
 from tenantlens.llm.words import hash_words, mix, text_slices
 
 BUCKETS = 1 << 17
@@ -117,6 +117,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, name
     the labels, every score is the smoothed share of label 1 in it, which is
     1 without any labels.  A column of that name is replaced.
     """
+    bound_batches(docs.sparkSession)
     texts, known = labelled_sample(docs, labels, max_rows)
     if len(set(known)) < 2:
         return docs.withColumn(name, F.lit((sum(known) + 1) / (len(known) + 1)))
