@@ -230,6 +230,21 @@ def reconcile_trends(incremental: DataFrame, full: DataFrame) -> DataFrame:
     )
 
 
+def rerun_changes(spark: SparkSession, events: DataFrame, path: str, mode: str = "seeded") -> DataFrame:
+    """Refresh the stored trend at ``path`` once more and return the rows whose
+    counts that changed, with both values; a row only one side has is NULL on
+    the other."""
+    before = materialize(trend_table(spark, path).read())
+    changed = reconcile_trends(before, refresh_trend(spark, events, path, mode))
+    return changed.select(
+        F.lit(mode).alias("mode"), *TREND_KEYS,
+        F.col("incremental_total_events").alias("total_events_before"),
+        F.col("full_total_events").alias("total_events_after"),
+        F.col("incremental_prev_month_events").alias("prev_month_events_before"),
+        F.col("full_prev_month_events").alias("prev_month_events_after"),
+    )
+
+
 def landing_months(events: DataFrame) -> list[dt.date]:
     """Calendar months (UTC) from the earliest to the latest ``loaded_at``."""
     row = events.agg(
