@@ -54,3 +54,21 @@ def test_unknown_keys_are_reported_per_client(spark):
         ("B", "k_ghost", 1, None)]
     assert [tuple(r)[:3] for r in diagnostics.events_with_unknown_account(events, accounts).collect()] == [
         ("B", "acc_ghost", 1)]
+
+
+def test_row_filters(spark):
+    events = staged_events(spark, [
+        event("e1", "A", "a", "2025-01-01", "click", -1.0), event("e2", "A", "a", "2025-01-02", "form_fill", 0.0),
+        event("e3", "A", "a", None, None, 0.0), event("e4", "A", "a", "2025-01-01", "Form_fill", None),
+        event("e5", "A", "a", "2024-12-31", "meeting_booked", -2.0)])
+    ids = lambda rows: sorted(r.event_id for r in rows.collect())
+    assert ids(diagnostics.negative_revenue_events(events)) == ["e1", "e5"]
+    assert ids(diagnostics.revenue_on_non_conversions(events)) == ["e1", "e3"]
+    assert ids(diagnostics.future_dated_events(events)) == ["e2"]
+    assert ids(diagnostics.null_event_dates(events)) == ["e3"]
+
+
+def test_duplicate_dimension_keys_count_versions(spark):
+    campaigns, accounts = _dimensions(spark)
+    got = diagnostics.duplicate_dimension_keys(campaigns, accounts.union(accounts.where("account_id = 'acc_a'")))
+    assert sorted(map(tuple, got.collect())) == [("stage_accounts", "acc_a", 2, 1), ("stage_campaigns", "k_b", 2, 2)]
