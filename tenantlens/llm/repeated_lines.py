@@ -6,8 +6,9 @@ length joins the rank of a suffix with that of the one that many lines on.
 Suffixes of equal rank are an interval of the suffix array whose common prefix
 is at least that long; suffixes that are alone drop out, so the rounds end with
 the longest repeated run.  Going back from the longest length to the shortest
-gives for each suffix the longest prefix that an earlier suffix shares.  Runs
-of enough words are deleted there; the first copy stays.
+gives for each suffix the longest prefix that an earlier suffix shares; a
+marker stands for the first suffix of each interval, which shares less itself.
+Runs of enough words are deleted there; the first copy stays.
 
 Ranks are hashes: intervals need equal prefixes to have equal ranks, not any
 particular order, and so no step sorts all suffixes.
@@ -44,18 +45,21 @@ def earlier_copies(levels: list[DataFrame], order: DataFrame) -> DataFrame:
     `order` has (doc, place), by which documents come first."""
     if not levels:
         return order.select("doc", F.lit(0).alias("line"), F.lit(0).alias("length")).limit(0)
-    found = levels[0].select("doc", "line").join(order, "doc").withColumns({"length": F.lit(0), "rank": F.lit(0).cast("long")})
+    found = levels[0].select("doc", "line").join(order, "doc").select(
+        "doc", "line", "place", F.lit(0).alias("length"), F.lit(0).cast("long").alias("rank"), F.lit(False).alias("marker"))
+    suffix = F.struct("place", "doc", "line", "length")
     for step in reversed(range(len(levels))):
         more = levels[step].select("doc", F.col("line").alias("at"), F.col("rank").alias("next"))
         tried = found.withColumn("at", F.col("line") + F.col("length")).join(more, ["doc", "at"], "left").drop("at")
         tried = saved(tried.withColumn("longer", F.when(F.col("next").isNotNull(), F.xxhash64("length", "rank", "next"))))
-        first = tried.where("longer is not null").groupBy("longer").agg(F.min(F.struct("place", "doc", "line")).alias("first"))
-        later = F.coalesce(F.col("first") < F.struct("place", "doc", "line"), F.lit(False))
-        found = tried.join(first, "longer", "left").select(
-            "doc", "line", "place",
-            F.when(later, F.col("length") + (1 << step)).otherwise(F.col("length")).alias("length"),
-            F.when(later, F.col("longer")).otherwise(F.col("rank")).alias("rank"))
-    return found.where("length > 0").select("doc", "line", "length")
+        first = tried.where("longer is not null").groupBy("longer").agg(F.min(suffix).alias("first"), F.count(F.lit(1)).alias("n"))
+        stays = F.struct("length", "rank", "marker")
+        moves = [F.struct((F.col("length") + (1 << step)).alias("length"), F.col("longer").alias("rank"), m.alias("marker"))
+                 for m in (F.col("marker"), F.lit(True))]
+        # The first suffix of an interval has no earlier copy of the longer prefix, but later ones go on comparing with it.
+        places = F.when(F.col("first") < suffix, F.array(moves[0])).when(F.col("first") == suffix, F.array(stays, moves[1])).otherwise(F.array(stays))
+        found = tried.join(first.where("n > 1").drop("n"), "longer", "left").select("doc", "line", "place", F.inline(places))
+    return found.where("length > 0 and not marker").select("doc", "line", "length")
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -132,6 +132,27 @@ def test_later_copies_of_line_runs_go(spark, docs, none):
     assert repeated_lines.drop_repeated_lines(none).count() == 0
 
 
+def test_a_repeated_run_goes_whatever_its_number_of_lines(spark):
+    run = "\n".join(" ".join(f"w{i}x{j}" for j in range(20)) for i in range(3))
+    rows = spark.createDataFrame([(0, f"one\n{run}\ntwo"), (1, f"three\n{run}\nfour")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(rows, min_words=50).collect()}
+    assert got == {0: f"one\n{run}\ntwo", 1: "three\nfour"}
+
+
+def test_earlier_copies_are_the_longest(spark):
+    rng = random.Random(8)
+    texts = [[rng.choice("abc") for _ in range(rng.randint(1, 14))] for _ in range(25)]
+    expected = {}
+    for d, text in enumerate(texts):
+        for i in range(len(text)):
+            earlier = [t[j:] for e, t in enumerate(texts[:d + 1]) for j in range(len(t)) if (e, j) < (d, i)]
+            expected[d, i] = max((len(os.path.commonprefix([e, text[i:]])) for e in earlier), default=0)
+    lines = spark.createDataFrame([(d, i, ord(c)) for d, t in enumerate(texts) for i, c in enumerate(t)], "doc long, line int, rank long")
+    order = spark.createDataFrame([(d, d) for d in range(len(texts))], "doc long, place long")
+    got = repeated_lines.earlier_copies(repeated_lines.doubled_ranks(lines), order).collect()
+    assert sorted((r.doc, r.line, r.length) for r in got) == sorted((*k, n) for k, n in expected.items() if n)
+
+
 def test_token_shards_give_the_texts_back(spark, docs, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
