@@ -6,8 +6,9 @@ and "Tom has 12 apples" have the same template.  Windows of eight template
 tokens are hashed and joined with those of the benchmark.  Windows that follow
 each other in both texts form one occurrence, in which the values behind the
 placeholders must be consistent: equal values stay equal and different ones
-different.  Plain lower-case windows are joined too, so that a copy is found
-whatever its capitals.
+different.  A sentence may also start with a name, so a second template takes
+every capitalised first word for one.  Plain lower-case windows are joined too,
+so that a copy is found whatever its capitals.
 """
 
 from __future__ import annotations
@@ -57,41 +58,45 @@ def _unit_hashes() -> np.ndarray:
 _UNIT_HASHES = _unit_hashes()
 
 
-def template_tokens(data: np.ndarray, offsets: np.ndarray):
-    """Plain hashes and their bounds; template codes, slot values (0 for words) and their bounds."""
+def token_views(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Codes, slot values (0 for words) and text bounds of the tokens in three views: plain words,
+    the template, and the template in which capitalised first words of sentences are names too."""
     plain, starts, bounds = hash_words(data, offsets, _TABLE)
+    views = [(plain, np.zeros(len(plain), dtype=np.uint64), bounds)]
     if not len(plain):
-        return plain, bounds, plain, plain, bounds
+        return views * 3
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     new_text = np.diff(text, prepend=-1) != 0
     stops = np.cumsum(_STOP[data])[starts]
     first = new_text | (np.diff(stops, prepend=-1) != 0)
     lead = data[starts]
     accented = (lead == 0xC3) & (data[np.minimum(starts + 1, len(data) - 1)] < 0x9F)
-    kind = np.where((_UPPER[lead] | accented) & ~first, _NAME, 0)
-    kind[_DIGIT[lead]] = _NUMBER
-    after_number = np.flatnonzero(np.append(False, kind[:-1] == _NUMBER) & ~new_text)
-    kind[after_number[np.isin(plain[after_number], _UNIT_HASHES)]] = _UNIT
-    same = np.append(False, (kind[1:] == kind[:-1]) & (kind[1:] > 0)) & ~new_text
-    kept = np.flatnonzero(~same)
-    values = np.add.reduceat(np.where(kind > 0, mix(plain + same), np.uint64(0)), kept)
-    codes = np.where(kind[kept] > 0, kind[kept].astype(np.uint64), plain[kept])
-    return plain, bounds, codes, values, np.searchsorted(kept, bounds)
-
-
-def windows(codes: np.ndarray, bounds: np.ndarray, slots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    capital = _UPPER[lead] | accented
+    for names in (capital & ~first, capital):
+        kind = np.where(names, _NAME, 0)
+        kind[_DIGIT[lead]] = _NUMBER
+        after_number = np.flatnonzero(np.append(False, kind[:-1] == _NUMBER) & ~new_text)
+        kind[after_number[np.isin(plain[after_number], _UNIT_HASHES)]] = _UNIT
+        same = np.append(False, (kind[1:] == kind[:-1]) & (kind[1:] > 0)) & ~new_text & ~(first & (kind == _NAME))
+        kept = np.flatnonzero(~same)
+        values = np.add.reduceat(np.where(kind > 0, mix(plain + same), np.uint64(0)), kept)
+        codes = np.where(kind[kept] > 0, kind[kept].astype(np.uint64), plain[kept])
+        views.append((codes, values, np.searchsorted(kept, bounds)))
+    return views
+
+
+def windows(codes: np.ndarray, slots: np.ndarray, bounds: np.ndarray, view: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text and start of every window that lies in one text and has enough words."""
     count = len(codes) - WINDOW + 1
     if count < 1:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    hashed = np.full(count, 0 if slots is None else 1, dtype=np.uint64)
+    hashed = np.full(count, view, dtype=np.uint64)
     for i in range(WINDOW):
         hashed = (hashed ^ codes[i:i + count]) * np.uint64(0x9E3779B97F4A7C55) + (hashed >> np.uint64(29))
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     whole = text[:count] == text[WINDOW - 1:]
-    if slots is not None:
-        filled = np.append(0, np.cumsum(slots > 0))
-        whole &= filled[WINDOW:] - filled[:count] <= WINDOW - LITERALS
+    filled = np.append(0, np.cumsum(slots > 0))
+    whole &= filled[WINDOW:] - filled[:count] <= WINDOW - LITERALS
     at = np.flatnonzero(whole)
     return mix(hashed[at]), text[at], at
 
@@ -102,15 +107,14 @@ class Index:
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids, parts, self.values = ids, [], []
         base = 0
-        self.counts = np.zeros((2, len(ids)), dtype=np.int64)
+        self.counts = np.zeros((3, len(ids)), dtype=np.int64)
         for first, data, offsets in text_slices(pa.array(texts, pa.large_string())):
-            plain, bounds, codes, values, code_bounds = template_tokens(data, offsets)
-            for view, found in enumerate((windows(plain, bounds), windows(codes, code_bounds, values))):
-                hashed, item, at = found
+            for view, tokens in enumerate(token_views(data, offsets)):
+                hashed, item, at = windows(*tokens, view)
                 np.add.at(self.counts[view], item + first, 1)
-                parts.append((hashed, item + first, at + base * view, np.full(len(at), view)))
-            self.values.append(values)
-            base += len(values)
+                parts.append((hashed, item + first, at + base, np.full(len(at), view)))
+                self.values.append(tokens[1])
+                base += len(tokens[1])
         self.values = np.concatenate([*self.values, np.zeros(WINDOW, dtype=np.uint64)])
         hashed, item, at, view = (np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (zip(*parts) if parts else [()] * 4))
         hashed = hashed.astype(np.uint64)
@@ -137,9 +141,9 @@ def find_items(index: Index, texts: pa.Array) -> list[list[dict]]:
     """For each text the items it holds, with the share of their windows and the number of changed values."""
     found = [[] for _ in range(len(texts))]
     for first, data, offsets in text_slices(texts):
-        plain, bounds, codes, values, code_bounds = template_tokens(data, offsets)
         hits: dict[tuple[int, int], list] = {}
-        for view, (hashed, text, at) in enumerate((windows(plain, bounds), windows(codes, code_bounds, values))):
+        for view, tokens in enumerate(token_views(data, offsets)):
+            values, (hashed, text, at) = tokens[1], windows(*tokens, view)
             runs: dict[tuple[int, int, int], list] = {}
             for w, e in zip(*index.lookup(hashed)):
                 if index.view[e] == view:

@@ -121,6 +121,19 @@ def test_leaks_are_found_with_other_values(spark, docs, none):
     assert decontamination.mark_leaks(none, bench).count() == 0
 
 
+def leaked(spark, item, texts):
+    """The texts (by place) that hold the item."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = decontamination.mark_leaks(rows, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return {r.doc_id for r in marked.where("size(leaks) > 0").collect()}
+
+
+def test_names_may_start_sentences(spark):
+    item = "Ann has 3 apples and Tom gives her 12 more. Ann eats 5 of them. How many apples does Ann have now?"
+    other = "Sue has 3 apples and Tom gives her 12 more. Jim eats 5 of them. How many apples does Eve have now?"
+    assert leaked(spark, item, [item.replace("Ann", "Sue"), f"Read this. {item.replace('Ann', 'Mary Lee')}", other]) == {0, 1}
+
+
 def test_later_copies_of_line_runs_go(spark, docs, none):
     run = [f"line {i} of a passage that several documents share word for word" for i in range(6)]
     texts = ["\n".join(["first", *run, "end"]), "\n".join(["second", *run[1:], "other"]), "\n".join(run), "first\nend", None, "",
