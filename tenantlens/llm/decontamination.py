@@ -4,9 +4,9 @@ Words are canonicalised: numbers, units after a number, and names (capitalised
 words inside a sentence) become typed placeholders, so that "Ann has 3 apples"
 and "Tom has 12 apples" have the same template.  Windows of eight template
 tokens are hashed and joined with those of the benchmark.  Windows that follow
-each other in both texts form one occurrence, in which the values behind the
-placeholders must be consistent: equal values stay equal and different ones
-different.  A sentence may also start with a name, so a second template takes
+each other in both texts form one occurrence, in which names must be
+consistent: equal names stay equal and different ones different.  Numbers are
+free, because they are often equal by chance.  A sentence may also start with a name, so a second template takes
 every capitalised first word for one.  Plain lower-case windows are joined too,
 so that a copy is found whatever its capitals.
 """
@@ -133,7 +133,7 @@ class Index:
 
 
 def _consistent(pairs: set[tuple[int, int]]) -> bool:
-    """Whether the values behind placeholders correspond one to one."""
+    """Whether the names of two texts correspond one to one."""
     return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
 
 
@@ -143,17 +143,17 @@ def find_items(index: Index, texts: pa.Array) -> list[list[dict]]:
     for first, data, offsets in text_slices(texts):
         hits: dict[tuple[int, int], list] = {}
         for view, tokens in enumerate(token_views(data, offsets)):
-            values, (hashed, text, at) = tokens[1], windows(*tokens, view)
+            codes, values, _ = tokens
+            hashed, text, at = windows(*tokens, view)
             runs: dict[tuple[int, int, int], list] = {}
             for w, e in zip(*index.lookup(hashed)):
                 if index.view[e] == view:
                     runs.setdefault((text[w], index.item[e], at[w] - index.at[e]), []).append((at[w], index.at[e]))
             held: dict[tuple[int, int], tuple[set, int]] = {}
             for (doc, item, _), places in runs.items():
-                pairs = set()
-                if view:
-                    pairs = {(int(index.values[e + i]), int(values[w + i])) for w, e in places for i in range(WINDOW) if values[w + i]}
-                if _consistent(pairs):
+                slots = {(e + i, w + i) for w, e in places for i in range(WINDOW) if values[w + i]}
+                pairs = {(int(index.values[e]), int(values[w])) for e, w in slots}
+                if _consistent({(int(index.values[e]), int(values[w])) for e, w in slots if codes[w] == _NAME}):
                     seen, changed = held.get((doc, item), (set(), 0))
                     held[doc, item] = seen | {e for _, e in places}, max(changed, sum(a != b for a, b in pairs))
             for key, (seen, changed) in held.items():

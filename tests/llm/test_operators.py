@@ -134,6 +134,11 @@ def test_names_may_start_sentences(spark):
     assert leaked(spark, item, [item.replace("Ann", "Sue"), f"Read this. {item.replace('Ann', 'Mary Lee')}", other]) == {0, 1}
 
 
+def test_numbers_may_be_equal_by_chance(spark):
+    item = "Today Ann buys 3 apples and 3 pears for Tom and then 12 plums for the cake that they bake."
+    assert leaked(spark, item, [item.replace("3 apples", "4 apples").replace("3 pears", "7 pears"), item.replace("3", "5").replace("12", "5")]) == {0, 1}
+
+
 def test_later_copies_of_line_runs_go(spark, docs, none):
     run = [f"line {i} of a passage that several documents share word for word" for i in range(6)]
     texts = ["\n".join(["first", *run, "end"]), "\n".join(["second", *run[1:], "other"]), "\n".join(run), "first\nend", None, "",
