@@ -8,7 +8,8 @@ each other in both texts form one occurrence, in which names must be
 consistent: equal names stay equal and different ones different.  Numbers are
 free, because they are often equal by chance.  A sentence may also start with a name, so a second template takes
 every capitalised first word for one.  Plain lower-case windows are joined too,
-so that a copy is found whatever its capitals.
+so that a copy is found whatever its capitals.  An item shorter than a window
+is one window of its own length.
 """
 
 from __future__ import annotations
@@ -85,18 +86,18 @@ def token_views(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray,
     return views
 
 
-def windows(codes: np.ndarray, slots: np.ndarray, bounds: np.ndarray, view: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and start of every window that lies in one text and has enough words."""
-    count = len(codes) - WINDOW + 1
+def windows(codes: np.ndarray, slots: np.ndarray, bounds: np.ndarray, view: int, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and start of every window of `size` tokens that lies in one text and has enough words."""
+    count = len(codes) - size + 1
     if count < 1:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    hashed = np.full(count, view, dtype=np.uint64)
-    for i in range(WINDOW):
+    hashed = np.full(count, view + 3 * (WINDOW - size), dtype=np.uint64)
+    for i in range(size):
         hashed = (hashed ^ codes[i:i + count]) * np.uint64(0x9E3779B97F4A7C55) + (hashed >> np.uint64(29))
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    whole = text[:count] == text[WINDOW - 1:]
+    whole = text[:count] == text[size - 1:]
     filled = np.append(0, np.cumsum(slots > 0))
-    whole &= filled[WINDOW:] - filled[:count] <= WINDOW - LITERALS
+    whole &= (filled[size:] - filled[:count] <= size - LITERALS) | (view == 0)
     at = np.flatnonzero(whole)
     return mix(hashed[at]), text[at], at
 
@@ -108,11 +109,17 @@ class Index:
         self.ids, parts, self.values = ids, [], []
         base = 0
         self.counts = np.zeros((3, len(ids)), dtype=np.int64)
+        self.sizes = [{WINDOW}, {WINDOW}, {WINDOW}]
         for first, data, offsets in text_slices(pa.array(texts, pa.large_string())):
             for view, tokens in enumerate(token_views(data, offsets)):
-                hashed, item, at = windows(*tokens, view)
-                np.add.at(self.counts[view], item + first, 1)
-                parts.append((hashed, item + first, at + base, np.full(len(at), view)))
+                lengths = np.diff(tokens[2])
+                for size in {WINDOW, *lengths[(lengths > 0) & (lengths < WINDOW)].tolist()}:
+                    found = windows(*tokens, view, size)
+                    hashed, item, at = (x[(size == WINDOW) | (lengths[found[1]] == size)] for x in found)
+                    if len(at):
+                        self.sizes[view].add(size)
+                    np.add.at(self.counts[view], item + first, 1)
+                    parts.append((hashed, item + first, at + base, np.full(len(at), view)))
                 self.values.append(tokens[1])
                 base += len(tokens[1])
         self.values = np.concatenate([*self.values, np.zeros(WINDOW, dtype=np.uint64)])
@@ -144,14 +151,15 @@ def find_items(index: Index, texts: pa.Array) -> list[list[dict]]:
         hits: dict[tuple[int, int], list] = {}
         for view, tokens in enumerate(token_views(data, offsets)):
             codes, values, _ = tokens
-            hashed, text, at = windows(*tokens, view)
-            runs: dict[tuple[int, int, int], list] = {}
-            for w, e in zip(*index.lookup(hashed)):
-                if index.view[e] == view:
-                    runs.setdefault((text[w], index.item[e], at[w] - index.at[e]), []).append((at[w], index.at[e]))
+            runs: dict[tuple[int, int, int, int], list] = {}
+            for size in index.sizes[view]:
+                hashed, text, at = windows(*tokens, view, size)
+                for w, e in zip(*index.lookup(hashed)):
+                    if index.view[e] == view:
+                        runs.setdefault((text[w], index.item[e], at[w] - index.at[e], size), []).append((at[w], index.at[e]))
             held: dict[tuple[int, int], tuple[set, int]] = {}
-            for (doc, item, _), places in runs.items():
-                slots = {(e + i, w + i) for w, e in places for i in range(WINDOW) if values[w + i]}
+            for (doc, item, _, size), places in runs.items():
+                slots = {(e + i, w + i) for w, e in places for i in range(size) if values[w + i]}
                 pairs = {(int(index.values[e]), int(values[w])) for e, w in slots}
                 if _consistent({(int(index.values[e]), int(values[w])) for e, w in slots if codes[w] == _NAME}):
                     seen, changed = held.get((doc, item), (set(), 0))
@@ -180,8 +188,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks") -> Da
 
     An element has item_id, coverage (share of the item's windows found) and
     changed_values (placeholders with other values than in the item).  Null
-    and empty texts hold nothing, and items of fewer than eight tokens are too
-    short to tell.  The benchmark is broadcast in blocks of bounded size.
+    and empty texts hold nothing.  Items of fewer than eight tokens must be there
+    as a whole, with other values only if five tokens are words.  The benchmark is broadcast in blocks of bounded size.
     """
     bound_batches(docs.sparkSession)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0

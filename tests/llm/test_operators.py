@@ -139,6 +139,13 @@ def test_numbers_may_be_equal_by_chance(spark):
     assert leaked(spark, item, [item.replace("3 apples", "4 apples").replace("3 pears", "7 pears"), item.replace("3", "5").replace("12", "5")]) == {0, 1}
 
 
+def test_short_items_are_found_whole(spark):
+    texts = ["They ask: what is the capital of France? Paris.", "What is the capital of a country?", "the capital of France", "France"]
+    assert leaked(spark, "What is the capital of France?", texts) == {0}
+    assert leaked(spark, "Name France", ["Name", "to name France first", "France, name"]) == {1}
+    assert leaked(spark, "How many legs do 3 cats have?", ["How many legs do 5 cats have?", "How many legs have they?"]) == {0}
+
+
 def test_later_copies_of_line_runs_go(spark, docs, none):
     run = [f"line {i} of a passage that several documents share word for word" for i in range(6)]
     texts = ["\n".join(["first", *run, "end"]), "\n".join(["second", *run[1:], "other"]), "\n".join(run), "first\nend", None, "",
