@@ -8,6 +8,9 @@ including a trailing empty last field, read as NULL with either line ending.
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +20,8 @@ from tenantlens.sources.schemas import RAW_SCHEMAS
 
 # Columns of free text, whose quoted values may run over several lines.
 FREE_TEXT = frozenset(["account_name", "campaign_name"])
+# Parquet files whose footers are read at the same time.
+FOOTERS_AT_A_TIME = 16
 
 
 class SchemaMismatch(ValueError):
@@ -32,25 +37,19 @@ def _check_parquet_schema(found: StructType, declared: StructType, path: str) ->
 
 def parquet_column_sets(spark: SparkSession, path: str) -> dict[frozenset[str], str]:
     """The different sets of column names that the Parquet files under ``path``
-    have, each with one of its files.  Executors read the footers, and only the
-    sets reach the driver.  The ``name=value`` folders of a partitioned layout
-    count as columns."""
-    root = path.rstrip("/")
-
-    def footers(batches):
-        import pyarrow as pa
-        import pyarrow.parquet as pq
+    have, each with one of its files.  Spark reads only the footers, several
+    files at a time, from any store that it can read.  The ``name=value``
+    folders of a partitioned layout count as columns."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path.rstrip("/")).select("path")
+    folders = F.regexp_extract_all("path", F.lit("/([^/=]+)=[^/]*(?=/)"), F.lit(1))
 
-        for batch in batches:
-            files = batch.column("path").to_pylist()
-            names = [sorted(pq.read_schema(pa.BufferReader(c.as_buffer())).names) for c in batch.column("content")]
-            yield pa.RecordBatch.from_arrays([pa.array(files, pa.string()), pa.array(names, pa.list_(pa.string()))], ["path", "names"])
+    def columns(file) -> frozenset[str]:
+        literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", file.path)
+        return frozenset([*spark.read.parquet(literal).schema.names, *file.folders])
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path", "content")
-    folders = F.regexp_extract_all("path", F.lit("/([^/=]+)=[^/]*(?=/)"), F.lit(1))
-    found = files.mapInArrow(footers, "path string, names array<string>").withColumn("folders", folders)
-    sets = found.groupBy(F.array_sort(F.array_union("names", "folders")).alias("names")).agg(F.min("path").alias("path"))
-    return {frozenset(r.names): r.path for r in sets.collect()}
+    found = files.select("path", folders.alias("folders")).orderBy(F.desc("path")).collect()
+    with ThreadPoolExecutor(FOOTERS_AT_A_TIME) as pool:
+        return dict(zip(pool.map(columns, found), (file.path for file in found)))
 
 
 def load_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 
 from tenantlens.operators.staging import null_key_profile, stage_events
 from tenantlens.plans.loading import load_raw_events, load_seed_tables
-from tenantlens.sources.loaders import SchemaMismatch, load_raw
+from tenantlens.sources.loaders import SchemaMismatch, load_raw, parquet_column_sets
 from tenantlens.sources.schemas import RAW_ACCOUNTS, RAW_AD_SPEND, RAW_EVENTS
 from tests.conftest import event, raw_events
 
@@ -117,6 +117,21 @@ def test_one_parquet_file_missing_a_column_fails_the_load(spark, scratch):
     assert load_raw(spark, good, RAW_AD_SPEND).count() == 2
 
 
+def test_parquet_files_are_checked_without_their_content(spark, scratch):
+    folder = os.path.join(scratch, "odd [name] {x}")
+    os.makedirs(folder)
+    pq.write_table(pa.table({"a": [1], "b": [2]}), os.path.join(folder, "a b.parquet"))
+    pq.write_table(pa.table({"a": [1]}), os.path.join(folder, "c[1].parquet"))
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "10")
+    try:
+        found = parquet_column_sets(spark, scratch)
+    finally:
+        spark.conf.unset(limit)
+    assert {names: os.path.basename(file) for names, file in found.items()} == {
+        frozenset("ab"): "a b.parquet", frozenset("a"): "c[1].parquet"}
+
+
 ACCOUNT_HEADER = "account_id,account_name,industry,employee_count,client_id\n"
 
 
