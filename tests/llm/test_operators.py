@@ -208,6 +208,15 @@ def test_page_text_keeps_the_article(spark):
     assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages: one host has only copies, on the other they are most of the pages.
+    plain = "<body><div>Site name</div><div><p>story {0} begins</p></div><div>All rights</div></body>"
+    rows = [(i, f"http://a.org/{i}", plain.format(0)) for i in range(3)]
+    rows += [(10 + i, f"http://b.org/{i}", plain.format(max(i, 16))) for i in range(20)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: "Site name story 0 begins All rights" for i in range(3)}, **{10 + i: f"story {max(i, 16)} begins" for i in range(20)}}
+
+
 def test_url_rules(spark):
     cases = {
         "http://a.Example.NET/en/1?x=/": ("a.example.net", "/en/1", "example.net/en/", "allow"),
