@@ -2,14 +2,14 @@
 
 Each ``check_*`` returns the violating rows or values; an empty result is a
 pass.  ``failure_counts`` runs a list of declared rules over one model and
-returns one row per rule with its failure count.  Row-level rules on a
-model are fused into a single aggregate, and the whole report is one lazy
-union, so the model's own shuffles are computed once and reused.
+returns one row per rule with its failure count.  The rules of all models
+that come from one table share a single scan of it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,47 +97,56 @@ def _labelled(rule: Rule, failures) -> list:
     ]
 
 
-def _set_level_failures(df: DataFrame, rule: Rule, parents: dict) -> DataFrame:
+def _offends(rule: Rule, rows):
+    """Whether a group of equal values, with ``rows`` rows of the model, breaks a rule on values."""
+    value = F.col(rule.columns[0])
     if rule.test == UNIQUE:
-        bad = check_unique(df, rule.columns[0])
-    elif rule.test == ACCEPTED_VALUES:
-        bad = check_accepted_values(df, rule.columns[0], rule.values)
-    elif rule.test == UNIQUE_COMBINATION:
-        bad = check_unique_combination(df, rule.columns)
-    elif rule.test == RELATIONSHIPS:
-        bad = check_relationships(df, rule.columns[0], parents[rule.parent], rule.parent_column)
-    else:
-        raise ValueError(f"unknown test {rule.test!r}")
-    return bad.agg(*_labelled(rule, F.count(F.lit(1))))
-
-
-def failure_counts(df: DataFrame, rules, parents: dict | None = None) -> DataFrame:
+        return value.isNotNull() & (rows > 1)
+    if rule.test == ACCEPTED_VALUES:
+        return value.isNotNull() & ~value.isin(*rule.values) & (rows > 0)
+    if rule.test == UNIQUE_COMBINATION:
+        return rows > 1
+    raise ValueError(f"unknown test {rule.test!r}")
+
+
+def failure_counts(df: DataFrame, rules, parents: dict | None = None, subsets: dict | None = None) -> DataFrame:
     """One row per rule: model, column_name, test, failures.
 
     not_null and non_negative count rows; unique, accepted_values and
     unique_combination count offending values or tuples; relationships
     counts orphan rows.  ``parents`` maps a parent model name to its
-    DataFrame.
+    DataFrame.  ``df`` may hold several models: ``subsets`` maps a model to the
+    condition that its rows meet, and the others have all rows.
+
+    Except for relationships, all rules come from one scan of ``df``, grouped
+    by each set of columns that a rule on values needs.
     """
-    parents = parents or {}
     rules = list(rules)
-    parts = []
-    row_rules = [r for r in rules if r.test in _ROW_LEVEL]
-    if row_rules:
-        counts = df.agg(*[
-            F.count_if(_ROW_LEVEL[r.test](r.columns[0])).alias(f"r{i}") for i, r in enumerate(row_rules)
-        ])
-        stack = ", ".join(
-            f"'{r.model}', '{r.column_name}', '{r.test}', r{i}" for i, r in enumerate(row_rules)
-        )
-        parts.append(
-            counts.selectExpr(f"stack({len(row_rules)}, {stack}) as (model, column_name, test, failures)")
-            .select("model", "column_name", "test", F.col("failures").cast("long").alias("failures"))
-        )
-    for rule in rules:
-        if rule.test not in _ROW_LEVEL:
-            parts.append(_set_level_failures(df, rule, parents))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    linked = [r for r in rules if r.test == RELATIONSHIPS]
+    rules = [r for r in rules if r.test != RELATIONSHIPS]
+    within = {model: (subsets or {}).get(model, F.lit(True)) for r in rules + linked for model in (r.model, r.parent) if model}
+    parts = [check_relationships(df.where(within[r.model]), r.columns[0], parents[r.parent].where(within[r.parent]), r.parent_column)
+             .agg(*_labelled(r, F.count(F.lit(1)))) for r in linked]
+    if rules:
+        # Values to accept are few, so the counts of rows are taken from their groups where there are any.
+        by_value = sorted((r for r in rules if r.test not in _ROW_LEVEL), key=lambda r: r.test != ACCEPTED_VALUES)
+        sets = list(dict.fromkeys(r.columns for r in by_value))
+        columns = list(dict.fromkeys(c for columns in sets for c in columns))
+        counts = {("rows", model): F.count_if(belongs) for model, belongs in within.items()}
+        counts |= {r: F.count_if(within[r.model] & _ROW_LEVEL[r.test](r.columns[0])) for r in rules if r.test in _ROW_LEVEL}
+        names = {key: f"__n{i}" for i, key in enumerate(counts)}
+        aggregates = [count.alias(names[key]) for key, count in counts.items()]
+        if sets:
+            grouped = df.groupingSets([[F.col(c) for c in s] for s in sets], *[F.col(c) for c in columns]).agg(
+                F.grouping_id().alias("__set"), *aggregates)
+        else:
+            grouped = df.agg(F.lit(0).alias("__set"), *aggregates)
+        ids = {s: sum((c not in s) << i for i, c in enumerate(reversed(columns))) for s in sets or [()]}
+        first = F.col("__set") == next(iter(ids.values()))
+        failures = [
+            F.coalesce(F.sum(F.when(first, F.col(names[r]))), F.lit(0)) if r.test in _ROW_LEVEL
+            else F.count_if((F.col("__set") == ids[r.columns]) & _offends(r, F.col(names["rows", r.model]))) for r in rules
+        ]
+        totals = grouped.agg(*[f.alias(f"r{i}") for i, f in enumerate(failures)])
+        parts.append(totals.select(F.inline(F.array(*[F.struct(*_labelled(r, F.col(f"r{i}"))) for i, r in enumerate(rules)]))))
+    return reduce(DataFrame.unionByName, parts)

@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tenantlens.session import ensure_checkpoint_dir
 
-# Rows a broadcast side may hold; above it the join shuffles both sides.  The
-# sides broadcast here are narrow key sets (two or three short ids, under
-# 100 bytes a row), so this bounds a broadcast to about 100 MB.
-BROADCAST_MAX_ROWS = 1_000_000
+# Bytes of rows that a broadcast side may hold; above it the join shuffles both sides.
+BROADCAST_MAX_BYTES = 64 << 20
+# What a row costs in a hash table beside its values.
+ROW_BYTES = 32
+
+
+def value_bytes(value: Column, kind: DataType) -> Column:
+    """Bytes that a value takes, as a long; about 8 for a value of fixed size."""
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value).cast("long") + 8
+    elif isinstance(kind, StructType):
+        size = reduce(lambda a, b: a + b, [value_bytes(value.getField(f.name), f.dataType) for f in kind.fields], F.lit(8).cast("long"))
+    elif isinstance(kind, ArrayType):
+        size = F.aggregate(value, F.lit(8).cast("long"), lambda total, v: total + value_bytes(v, kind.elementType))
+    elif isinstance(kind, MapType):
+        size = value_bytes(F.map_keys(value), ArrayType(kind.keyType)) + value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return F.lit(8).cast("long")
+    return F.coalesce(size, F.lit(8).cast("long"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -20,12 +38,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Materialize ``df`` and mark it for broadcast when it holds at most
-    ``max_rows`` rows (by default ``BROADCAST_MAX_ROWS``); otherwise return
-    it for an ordinary shuffle join."""
-    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Materialize ``df`` and mark it for broadcast when its rows take at most
+    ``max_bytes`` (by default ``BROADCAST_MAX_BYTES``); otherwise return it for
+    a join that shuffles, even where Spark takes it for smaller than it is."""
+    limit = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
     stored = materialize(df)
-    if stored.count() <= limit:
-        return F.broadcast(stored)
-    return stored
+    row = reduce(lambda a, b: a + b, [value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields], F.lit(ROW_BYTES).cast("long"))
+    size = stored.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(stored) if size <= limit else stored.hint("merge")

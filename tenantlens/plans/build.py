@@ -1,6 +1,6 @@
 """Building every live mart in dependency order.
 
-Staging views come first; each full-refresh mart is then computed into a
+Staging views and the totals of the events come first; each full-refresh mart is then computed into a
 staging folder of this run, and only marts whose inputs all computed are
 published, replacing their previous contents.  The incremental trend is
 refreshed through its own recoverable commit.  A failed mart leaves its
@@ -16,11 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.plans import marts, trend
+from tenantlens.operators.joins import materialize
+from tenantlens.plans import event_totals, marts, trend
 from tenantlens.plans.inputs import mart_path, raw
 from tenantlens.plans.loading import stage_view
 from tenantlens.sources.schemas import TREND
-from tenantlens.sources.storage import read_table, remove_own, write_table
+from tenantlens.sources.storage import publish_staged, read_table, remove_own, write_table
 
 LIVE_MARTS = (
     "top_channels_per_client",
@@ -44,19 +45,24 @@ def build_all_marts(spark: SparkSession, source_dir: str, store: str | None = No
                     threads: int = BUILD_THREADS) -> DataFrame:
     """Stage all sources, build every live mart and report each mart's rows.
 
-    Marts depend only on the staging views, so up to ``threads`` of them are
+    The events are read once, for totals from which every mart starts.  Marts
+    depend only on these and the staging views, so up to ``threads`` of them are
     computed at once as concurrent Spark jobs sharing the cluster.
     """
     events = stage_view(spark, raw(spark, source_dir, "raw_events"), "raw_events")
     campaigns = stage_view(spark, raw(spark, source_dir, "raw_campaigns"), "raw_campaigns")
     accounts = stage_view(spark, raw(spark, source_dir, "raw_accounts"), "raw_accounts")
 
+    try:
+        totals = materialize(event_totals.event_totals(events))
+    except Exception as exc:
+        raise MartBuildError(f"marts not built: {sorted(LIVE_MARTS)}") from exc
+    by_campaign, by_month = event_totals.by_campaign(totals), event_totals.events_by_month(totals)
     full_refresh = {
-        "top_channels_per_client": marts.top_channels_per_client(
-            events, campaigns, marts.CHANNEL_AS_OF, marts.CHANNEL_DAYS, marts.CHANNEL_TOP_K),
-        "account_engagement_trend": trend.engagement_trend(events),
-        "efficient_campaigns": marts.efficient_campaigns(events, campaigns),
-        "top_accounts": marts.top_accounts(events, accounts, marts.ACCOUNTS_START_DATE, marts.ACCOUNTS_TOP_K),
+        "top_channels_per_client": marts.top_channels(event_totals.recent_revenue(by_campaign), campaigns),
+        "account_engagement_trend": trend.with_previous(by_month),
+        "efficient_campaigns": marts.compare_campaigns(event_totals.meetings(by_campaign), campaigns),
+        "top_accounts": marts.rank_accounts(event_totals.account_revenue(totals), accounts),
     }
     run_dir = mart_path(spark, source_dir, f"_build/{uuid.uuid4().hex}", store)
     incremental_path = mart_path(spark, source_dir, trend.INCREMENTAL_TREND, store)
@@ -65,7 +71,7 @@ def build_all_marts(spark: SparkSession, source_dir: str, store: str | None = No
         write_table(full_refresh[name], f"{run_dir}/{name}")
 
     def refresh(_: str) -> None:
-        trend.refresh_trend(spark, events, incremental_path, read_back=False)
+        trend.refresh_trend(spark, events, incremental_path, read_back=False, counts=by_month)
 
     built, failed = [], {}
     with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -81,8 +87,7 @@ def build_all_marts(spark: SparkSession, source_dir: str, store: str | None = No
                 failed[name] = exc
 
     def publish_one(name: str) -> None:
-        rows = read_table(spark, f"{run_dir}/{name}", full_refresh[name].schema)
-        write_table(rows, mart_path(spark, source_dir, name, store), computed=True)
+        publish_staged(spark, f"{run_dir}/{name}", mart_path(spark, source_dir, name, store), full_refresh[name].schema)
 
     not_published = {}
     with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -94,7 +99,7 @@ def build_all_marts(spark: SparkSession, source_dir: str, store: str | None = No
                 not_published[tasks[task]] = exc
     if not_published:
         # The staged rows of a mart that failed to publish are its only new
-        # copy, so the run folder stays for a rerun or an inspection.
+        # copy, from which the next run writes it, so the run folder stays.
         failed.update(not_published)
         raise MartBuildError(f"marts not built: {sorted(failed)}; staged rows kept in {run_dir}") from next(
             iter(not_published.values()))

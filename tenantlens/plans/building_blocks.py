@@ -121,7 +121,7 @@ def join_event_channel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_meetings_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meeting counts matched on campaign id, with keys from the campaign side."""
-    return marts.campaign_costs(_events(spark, source_dir), staged(spark, source_dir, "raw_campaigns")).drop(
+    return marts.campaign_costs(marts.meetings_by_campaign(_events(spark, source_dir)), staged(spark, source_dir, "raw_campaigns")).drop(
         "cost_per_meeting")
 
 

@@ -37,26 +37,33 @@ EFFICIENT_COLUMNS = [
 
 # -- channel revenue ---------------------------------------------------------
 
-def channel_revenue(events: DataFrame, campaigns: DataFrame, as_of=None, days: int = CHANNEL_DAYS) -> DataFrame:
-    """Conversion revenue per event client and campaign channel over the
-    ``days`` days up to ``as_of`` (inclusive lower bound, no upper bound).
-
-    Events of unknown campaigns form a NULL channel; an event whose campaign
-    key is repeated counts once per campaign row.
-    """
+def recent_revenue(events: DataFrame, as_of=None, days: int = CHANNEL_DAYS) -> DataFrame:
+    """Conversion revenue per event client and campaign over the ``days`` days
+    up to ``as_of`` (inclusive lower bound, no upper bound)."""
     recent = events.where(
         F.col("event_type").isin(*CONVERSION_TYPES)
         & (F.col("event_date") >= F.date_sub(as_of_date(as_of), days))
     )
-    per_campaign = recent.groupBy("client_id", "campaign_id").agg(
-        F.sum("revenue_influenced").alias("revenue")
-    )
+    return recent.groupBy("client_id", "campaign_id").agg(F.sum("revenue_influenced").alias("revenue"))
+
+
+def revenue_by_channel(per_campaign: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The revenue of campaigns (``client_id, campaign_id, revenue``) per client and channel.
+
+    Unknown campaigns form a NULL channel; a campaign whose key is repeated
+    counts once per campaign row.
+    """
     with_channel = per_campaign.join(campaigns.select("campaign_id", "channel"), "campaign_id", "left")
     return with_channel.groupBy("client_id", "channel").agg(
         F.sum("revenue").cast(SUM_MONEY).alias("total_revenue_influenced")
     )
 
 
+def channel_revenue(events: DataFrame, campaigns: DataFrame, as_of=None, days: int = CHANNEL_DAYS) -> DataFrame:
+    """Recent conversion revenue per event client and campaign channel."""
+    return revenue_by_channel(recent_revenue(events, as_of, days), campaigns)
+
+
 def channel_revenue_ranking(events: DataFrame, campaigns: DataFrame, as_of=None,
                             days: int = CHANNEL_DAYS) -> DataFrame:
     """Every channel of every client with its trailing conversion revenue and
@@ -66,15 +73,20 @@ def channel_revenue_ranking(events: DataFrame, campaigns: DataFrame, as_of=None,
     return ranked.select("client_id", "channel", "total_revenue_influenced", "channel_rank")
 
 
-def top_channels_per_client(events: DataFrame, campaigns: DataFrame, as_of=None,
-                            days: int = CHANNEL_DAYS, k: int = CHANNEL_TOP_K) -> DataFrame:
-    """The channels ranked at most ``k`` per client; ties are kept, so a
-    client can have more than ``k`` rows."""
-    ranked = top_k_with_ties(channel_revenue(events, campaigns, as_of, days), ["client_id"],
+def top_channels(per_campaign: DataFrame, campaigns: DataFrame, k: int = CHANNEL_TOP_K) -> DataFrame:
+    """The channels ranked at most ``k`` per client by the revenue of their
+    campaigns; ties are kept, so a client can have more than ``k`` rows."""
+    ranked = top_k_with_ties(revenue_by_channel(per_campaign, campaigns), ["client_id"],
                              "total_revenue_influenced", k, "channel_rank")
     return ranked.select("client_id", "channel", "total_revenue_influenced", "channel_rank")
 
 
+def top_channels_per_client(events: DataFrame, campaigns: DataFrame, as_of=None,
+                            days: int = CHANNEL_DAYS, k: int = CHANNEL_TOP_K) -> DataFrame:
+    """The top channels of every client by recent conversion revenue."""
+    return top_channels(recent_revenue(events, as_of, days), campaigns, k)
+
+
 # -- campaign efficiency -----------------------------------------------------
 
 def meetings_by_campaign(events: DataFrame) -> DataFrame:
@@ -86,14 +98,14 @@ def meetings_by_campaign(events: DataFrame) -> DataFrame:
     )
 
 
-def campaign_costs(events: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Budget per booked meeting for every campaign row with meetings.
+def campaign_costs(meetings: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Budget per booked meeting for every campaign row with ``meetings``.
 
     Counts are matched on campaign id alone and every output key comes from
     the campaign row: an unknown campaign gives a row that is NULL except
     ``meetings_booked``, and meetings under two clients give two rows.
     """
-    m = meetings_by_campaign(events).alias("m")
+    m = meetings.alias("m")
     c = campaigns.alias("c")
     return m.join(c, F.col("m.campaign_id") == F.col("c.campaign_id"), "left").select(
         F.col("c.client_id").alias("client_id"),
@@ -108,10 +120,15 @@ def campaign_costs(events: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def efficient_campaigns(events: DataFrame, campaigns: DataFrame,
                         peer_keys=("client_id", "channel")) -> DataFrame:
+    """Campaign efficiency from the events: see ``compare_campaigns``."""
+    return compare_campaigns(meetings_by_campaign(events), campaigns, peer_keys)
+
+
+def compare_campaigns(meetings: DataFrame, campaigns: DataFrame, peer_keys=("client_id", "channel")) -> DataFrame:
     """Each campaign's cost per meeting beside the mean cost per meeting of
     its peers (same ``peer_keys``, NULLs grouped together, itself included).
     No row is filtered by efficiency."""
-    costs = campaign_costs(events, campaigns)
+    costs = campaign_costs(meetings, campaigns)
     return peer_average(costs, peer_keys, "cost_per_meeting", "avg_cost_per_meeting_for_channel").select(
         *EFFICIENT_COLUMNS
     )
@@ -136,15 +153,24 @@ def _account_order():
     ]
 
 
-def account_revenue(events: DataFrame, accounts: DataFrame, start_date=ACCOUNTS_START_DATE) -> DataFrame:
-    """Revenue, event count and revenue per event per account since
-    ``start_date``, credited to the account's client.  Events of unknown
-    accounts are dropped; an event counts once per matching account row."""
-    per_account = (
+def revenue_since(events: DataFrame, start_date=ACCOUNTS_START_DATE) -> DataFrame:
+    """Revenue and event count per account id since ``start_date``."""
+    return (
         events.where(F.col("event_date") >= date_literal(start_date))
         .groupBy("account_id")
         .agg(F.sum("revenue_influenced").alias("revenue"), F.count(F.lit(1)).alias("events"))
     )
+
+
+def account_revenue(events: DataFrame, accounts: DataFrame, start_date=ACCOUNTS_START_DATE) -> DataFrame:
+    """Revenue since ``start_date`` of every account: see ``credit_accounts``."""
+    return credit_accounts(revenue_since(events, start_date), accounts)
+
+
+def credit_accounts(per_account: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Revenue, event count and revenue per event per account, credited to the
+    account's client.  Events of unknown accounts are dropped; an event counts
+    once per matching account row."""
     joined = per_account.join(
         accounts.select("client_id", "account_id", "account_name", "industry"), "account_id", "inner"
     )
@@ -157,9 +183,14 @@ def account_revenue(events: DataFrame, accounts: DataFrame, start_date=ACCOUNTS_
 
 def top_accounts(events: DataFrame, accounts: DataFrame, start_date=ACCOUNTS_START_DATE,
                  k: int = ACCOUNTS_TOP_K) -> DataFrame:
+    """The top accounts of every client by revenue since ``start_date``."""
+    return rank_accounts(revenue_since(events, start_date), accounts, k)
+
+
+def rank_accounts(per_account: DataFrame, accounts: DataFrame, k: int = ACCOUNTS_TOP_K) -> DataFrame:
     """At most ``k`` accounts per client by revenue (NULL revenue last, ties
     broken by account id, name and industry)."""
-    ranked = top_k_exact(account_revenue(events, accounts, start_date), ["client_id"],
+    ranked = top_k_exact(credit_accounts(per_account, accounts), ["client_id"],
                          _account_order(), k, "account_rank")
     return ranked.select("client_id", "account_id", "account_name", "industry",
                          "total_revenue_influenced", "total_events", "revenue_per_event", "account_rank")

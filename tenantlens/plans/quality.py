@@ -1,11 +1,11 @@
 """The declared data tests and the quality report.
 
 Forty-four rules cover the raw sources, the staged views and the two tested
-marts.  Each model's rules run as one lazy union over the model (row-level
-rules fused into a single aggregate), and the report is the union of all
+marts.  A staged view has the rows of its raw table that staging keeps, so the
+rules of both run over one scan of that table.  The report is the union of all
 models, so no test is skipped because another failed and an empty table
-passes every test.  The marts are built and stored first and the tests run
-over the stored tables.
+passes every test.  The marts are built and stored first, from one more scan of
+the events, and the tests run over the stored tables.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenantlens.functions.columns import cast_money
 from tenantlens.operators.checks import (
     ACCEPTED_VALUES,
     NON_NEGATIVE,
@@ -25,10 +27,11 @@ from tenantlens.operators.checks import (
     Rule,
     failure_counts,
 )
-from tenantlens.operators.staging import with_staged_views
-from tenantlens.plans import marts
-from tenantlens.plans.inputs import raw, staged
-from tenantlens.sources.schemas import CHANNELS, EVENT_TYPES
+from tenantlens.operators.joins import materialize
+from tenantlens.operators.staging import all_present, with_staged_views
+from tenantlens.plans import event_totals, marts
+from tenantlens.plans.inputs import mart_path, publish, raw, staged
+from tenantlens.sources.schemas import CHANNELS, EVENT_TYPES, REQUIRED_KEYS
 
 
 def _rules(model: str, test: str, *columns, **kw) -> list[Rule]:
@@ -85,49 +88,58 @@ DEFAULT_RULES = (RAW_SOURCE_RULES + STAGED_EVENTS_RULES + STAGED_CAMPAIGNS_RULES
                  + EFFICIENT_CAMPAIGNS_RULES + TOP_CHANNELS_RULES)
 
 
-def quality_report(models: dict, rules=DEFAULT_RULES) -> DataFrame:
+def quality_report(models: dict, rules=DEFAULT_RULES, subsets: dict | None = None) -> DataFrame:
     """Failure counts of ``rules`` over the named ``models`` (a model name
-    maps to its DataFrame; relationship parents are looked up there too)."""
-    parts = []
+    maps to its DataFrame; relationship parents are looked up there too).
+    Models that share a DataFrame share its scan; ``subsets`` maps a model that
+    has only some of its rows to the condition that they meet."""
+    sources = {}
     for name in dict.fromkeys(r.model for r in rules):
-        model_rules = [r for r in rules if r.model == name]
-        parts.append(failure_counts(models[name], model_rules, models))
+        sources.setdefault(id(models[name]), (models[name], []))[1].append(name)
+    parts = [failure_counts(df, [r for r in rules if r.model in names], models, subsets) for df, names in sources.values()]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 # -- jobs over a source folder -------------------------------------------------
 
-def _raw_models(spark: SparkSession, source_dir: str) -> dict:
-    return {"raw_campaigns": raw(spark, source_dir, "raw_campaigns"), "raw_events": raw(spark, source_dir, "raw_events")}
+def _source_models(spark: SparkSession, source_dir: str) -> tuple[dict, dict]:
+    """The raw tables, each also as its staged view, and the condition on the rows of each view."""
+    models, subsets = {}, {}
+    for table in ("raw_events", "raw_campaigns", "raw_accounts"):
+        view = "stage_" + table.removeprefix("raw_")
+        kept = all_present(REQUIRED_KEYS[table])
+        df = raw(spark, source_dir, table)
+        money = [c for c in ("revenue_influenced", "budget") if c in df.columns]
+        # Staging casts money, and only in the rows that it keeps.
+        models[table] = models[view] = df.withColumns({c: F.when(kept, cast_money(c)) for c in money})
+        subsets[view] = kept
+    return models, subsets
 
 
-def _staged_models(spark: SparkSession, source_dir: str) -> dict:
-    return {
-        "stage_events": staged(spark, source_dir, "raw_events"),
-        "stage_campaigns": staged(spark, source_dir, "raw_campaigns"),
-        "stage_accounts": staged(spark, source_dir, "raw_accounts"),
-    }
+def _source_report(spark: SparkSession, source_dir: str, rules) -> DataFrame:
+    models, subsets = _source_models(spark, source_dir)
+    return quality_report(models, rules, subsets)
 
 
 def quality_raw_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_report(_raw_models(spark, source_dir), RAW_SOURCE_RULES)
+    return _source_report(spark, source_dir, RAW_SOURCE_RULES)
 
 
 def quality_staged_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_report(_staged_models(spark, source_dir), STAGED_EVENTS_RULES)
+    return _source_report(spark, source_dir, STAGED_EVENTS_RULES)
 
 
 def quality_staged_campaigns_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_report(_staged_models(spark, source_dir), STAGED_CAMPAIGNS_RULES)
+    return _source_report(spark, source_dir, STAGED_CAMPAIGNS_RULES)
 
 
 def quality_staged_accounts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality_report(_staged_models(spark, source_dir), STAGED_ACCOUNTS_RULES)
+    return _source_report(spark, source_dir, STAGED_ACCOUNTS_RULES)
 
 
 def quality_efficient_campaigns_job(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    models = _staged_models(spark, source_dir)
-    models["efficient_campaigns"] = marts.efficient_campaigns_job(spark, source_dir, store)
+    models = {"stage_campaigns": staged(spark, source_dir, "raw_campaigns"),
+              "efficient_campaigns": marts.efficient_campaigns_job(spark, source_dir, store)}
     return quality_report(models, EFFICIENT_CAMPAIGNS_RULES)
 
 
@@ -137,15 +149,17 @@ def quality_top_channels_job(spark: SparkSession, source_dir: str, store: str |
 
 
 def quality_report_job(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    """Build the two tested marts (as concurrent jobs), then run all 44
+    """Build the two tested marts from one scan of the events, then run all 44
     declared tests over the stored marts, the staged views and the sources."""
-    models = {**_raw_models(spark, source_dir), **_staged_models(spark, source_dir)}
-    builders = {"efficient_campaigns": marts.efficient_campaigns_job,
-                "top_channels_per_client": marts.top_channels_per_client_job}
-    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        built = {name: pool.submit(job, spark, source_dir, store) for name, job in builders.items()}
-        models.update({name: task.result() for name, task in built.items()})
-    return quality_report(models, DEFAULT_RULES)
+    models, subsets = _source_models(spark, source_dir)
+    campaigns = staged(spark, source_dir, "raw_campaigns")
+    totals = materialize(event_totals.campaign_totals(staged(spark, source_dir, "raw_events")))
+    built = {"efficient_campaigns": marts.compare_campaigns(event_totals.meetings(totals), campaigns),
+             "top_channels_per_client": marts.top_channels(event_totals.recent_revenue(totals), campaigns)}
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        stored = {name: pool.submit(publish, df, mart_path(spark, source_dir, name, store)) for name, df in built.items()}
+        models.update({name: task.result() for name, task in stored.items()})
+    return quality_report(models, DEFAULT_RULES, subsets)
 
 
 # -- reference SQL over the raw tables ---------------------------------------

@@ -39,11 +39,13 @@ from tenantlens.operators.incremental import (
     same_columns,
     sync_columns,
     upsert_delete_insert,
+    upsert_merge,
 )
 from tenantlens.operators.joins import materialize
 from tenantlens.operators.staging import with_staged_views
 from tenantlens.operators.windows import previous_period
 from tenantlens.plans.inputs import mart_path, publish, staged
+from tenantlens.plans.seeds import AccountSeeds
 from tenantlens.sources.schemas import TREND, TREND_KEYS
 from tenantlens.sources.storage import PartitionedTable, read_table, write_table
 
@@ -110,15 +112,11 @@ def recompute_batch(events: DataFrame, cutoff: dt.date) -> DataFrame:
     return events_by_month(events.where(F.col("event_date") >= date_literal(cutoff)))
 
 
-def seeded_batch(counts: DataFrame, stored: DataFrame, cutoff: dt.date) -> DataFrame:
+def seeded_batch(counts: DataFrame, seeds: DataFrame) -> DataFrame:
     """Trend rows of the recomputed months whose first month per account takes
     its previous count from the account's latest stored month before the
-    cutoff, however old."""
-    seeds = (
-        stored.where(F.col("event_month").isNotNull() & (F.col("event_month") < date_literal(cutoff)))
-        .groupBy(*ACCOUNT_KEYS)
-        .agg(F.max_by("total_events", "event_month").alias("seed_events"))
-    )
+    cutoff, however old (``seeds``, with its total_events)."""
+    seeds = seeds.select(*ACCOUNT_KEYS, F.col("total_events").alias("seed_events"))
     lagged = previous_period(counts, ACCOUNT_KEYS, "event_month", "total_events", "prev_month_events")
     seeded = lagged.join(seeds, ACCOUNT_KEYS, "left").withColumn(
         "prev_month_events", F.coalesce("prev_month_events", "seed_events")
@@ -130,7 +128,7 @@ def seeded_batch(counts: DataFrame, stored: DataFrame, cutoff: dt.date) -> DataF
 
 def refresh_trend(spark: SparkSession, events: DataFrame, path: str, mode: str = "seeded",
                   full_refresh: bool = False, lookback_months: int = LOOKBACK_MONTHS,
-                  read_back: bool = True) -> DataFrame | None:
+                  read_back: bool = True, counts: DataFrame | None = None) -> DataFrame | None:
     """Refresh the stored trend at ``path`` from staged ``events`` and return it.
 
     Builds in full when no stored table exists or on request.  Otherwise the
@@ -143,14 +141,22 @@ def refresh_trend(spark: SparkSession, events: DataFrame, path: str, mode: str =
     rewritten with the trend's columns (new ones NULL in old rows).
     A run interrupted while publishing is finished by the next run first, which
     then keeps that run's cutoff, so that the rerun gives the same table.
+    ``counts`` may give the monthly counts of all the events, which are then not
+    read again.  Stored months before the cutoff are not read either, except by
+    the first seeded refresh after another program wrote the table.
     Returns the stored table, or None when ``read_back`` is false.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     table = trend_table(spark, path)
+    seeds = AccountSeeds(table, ACCOUNT_KEYS)
     finished = table.recover() or {}
     if full_refresh or finished.get("kind") == "full" or not table.exists():
-        table.replace(engagement_trend(events), {"kind": "full"})
+        table.replace(with_previous(events_by_month(events) if counts is None else counts), {"kind": "full"})
+        if mode == "seeded":
+            stored = table.read()
+            seeds.before(stored, cutoff_date(stored, "event_month", lookback_months))
+            seeds.keep()
         return table.read() if read_back else None
 
     stored_raw = table.read_as_stored()
@@ -158,23 +164,30 @@ def refresh_trend(spark: SparkSession, events: DataFrame, path: str, mode: str =
         cutoff = dt.date.fromisoformat(finished["cutoff"])
     else:
         cutoff = cutoff_date(stored_raw, "event_month", lookback_months)
-    counts = recompute_batch(events, cutoff)
+    if counts is None:
+        counts = recompute_batch(events, cutoff)
+    else:
+        # A cutoff is the first day of a month, so whole months are recomputed.
+        counts = counts.where(F.col("event_month") >= date_literal(cutoff))
     stored = sync_columns(stored_raw, TREND)
     if mode == "seeded":
-        batch = seeded_batch(counts, stored, cutoff)
+        batch = seeded_batch(counts, seeds.before(stored, cutoff))
     else:
         batch = with_previous(counts)
     # Its months, keys and rows are all needed; the events are read once for them.
     batch = materialize(batch)
     note = {"kind": mode, "cutoff": cutoff.isoformat()}
+    upsert = upsert_merge if mode == "merge" else upsert_delete_insert
     if not same_columns(stored_raw.schema, TREND, ignore=("event_month",)):
-        table.replace(upsert_delete_insert(stored, batch, TREND_KEYS), note)
+        table.replace(upsert(stored, batch, TREND_KEYS), note)
     else:
         # Months are bounded by the calendar, so the touched-month list is
         # small whatever the data size and is broadcast.
         months = F.broadcast(batch.select("event_month").distinct())
         touched = stored.where(F.col("event_month") >= date_literal(cutoff)).join(months, "event_month", "left_semi")
-        table.replace_partitions(upsert_delete_insert(touched, batch, TREND_KEYS), note)
+        table.replace_partitions(upsert(touched, batch, TREND_KEYS), note)
+    if mode == "seeded":
+        seeds.keep()
     return table.read() if read_back else None
 
 

@@ -9,8 +9,12 @@ including a trailing empty last field, read as NULL with either line ending.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +24,7 @@ from tenantlens.sources.schemas import RAW_SCHEMAS
 
 # Columns of free text, whose quoted values may run over several lines.
 FREE_TEXT = frozenset(["account_name", "campaign_name"])
-# Parquet files whose footers are read at the same time.
+# Parquet files whose footers Spark reads at the same time, where tasks cannot.
 FOOTERS_AT_A_TIME = 16
 
 
@@ -35,21 +39,58 @@ def _check_parquet_schema(found: StructType, declared: StructType, path: str) ->
         raise SchemaMismatch(f"{path}: columns {got} differ from the declared {want}")
 
 
+def _store_of(path: str):
+    """The store that holds a path, as pyarrow opens it, and the path there; None if pyarrow does not know the store."""
+    scheme, found, rest = path.partition(":")
+    if not found or scheme == "file":
+        return pafs.LocalFileSystem(), "/" + (rest if found else path).lstrip("/")
+    host, _, inside = rest.removeprefix("//").partition("/")
+    try:
+        store, root = pafs.FileSystem.from_uri(f"{scheme}://{host}/")
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return None
+    return store, f"{root.rstrip('/')}/{inside}" if root.strip("/") else inside
+
+
+def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The column names of each Parquet file, sorted, from its footer alone."""
+    for batch in batches:
+        names = []
+        for path in batch.column("path").to_pylist():
+            store, place = _store_of(path)
+            with store.open_input_file(place) as file:
+                names.append(sorted(pq.read_schema(file).names))
+        yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("folders"), pa.array(names, pa.list_(pa.string()))],
+                                         ["path", "folders", "names"])
+
+
 def parquet_column_sets(spark: SparkSession, path: str) -> dict[frozenset[str], str]:
     """The different sets of column names that the Parquet files under ``path``
-    have, each with one of its files.  Spark reads only the footers, several
-    files at a time, from any store that it can read.  The ``name=value``
-    folders of a partitioned layout count as columns."""
+    have, each with one of its files.  The ``name=value`` folders of a
+    partitioned layout count as columns.
+
+    Tasks read the footers, so one Spark job does for any number of files, and
+    only the different sets come back.  Files in a store that pyarrow cannot
+    open have their footers read by Spark, a small job for each.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path.rstrip("/")).select("path")
     folders = F.regexp_extract_all("path", F.lit("/([^/=]+)=[^/]*(?=/)"), F.lit(1))
+    files = files.select("path", folders.alias("folders"))
+    first = files.first()
+    if first is None:
+        return {}
+    if _store_of(first.path):
+        found = files.mapInArrow(_read_footers, "path string, folders array<string>, names array<string>")
+        sets = found.groupBy(F.array_sort(F.array_union("names", "folders")).alias("names")).agg(F.min("path").alias("path"))
+        return {frozenset(r.names): r.path for r in sets.collect()}
 
     def columns(file) -> frozenset[str]:
         literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", file.path)
         return frozenset([*spark.read.parquet(literal).schema.names, *file.folders])
 
-    found = files.select("path", folders.alias("folders")).orderBy(F.desc("path")).collect()
+    listed = files.orderBy(F.desc("path")).collect()
     with ThreadPoolExecutor(FOOTERS_AT_A_TIME) as pool:
-        return dict(zip(pool.map(columns, found), (file.path for file in found)))
+        return dict(zip(pool.map(columns, listed), (file.path for file in listed)))
 
 
 def load_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -4,8 +4,8 @@ Parquet has no transactions, so a table that is rewritten from its own
 contents is first staged beside itself, then published with a pending
 marker.  If a run stops between staging and publishing, the next run
 publishes the staged data again before doing anything else, so a rerun
-gives the same table.  Markers and staging live in a sibling folder
-``<table>__commit`` that readers of the table never see.
+gives the same table.  Markers and staging live in sibling folders
+(``<table>__commit``, ``<table>__staged``) that readers of the table never see.
 """
 
 from __future__ import annotations
@@ -37,6 +37,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds; 0 if there is none."""
+    fs, jpath = _hadoop(spark, path)
+    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else 0
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing an older one."""
     fs, jpath = _hadoop(spark, path)
@@ -87,36 +93,73 @@ def _write(df: DataFrame, path: str, partition_by=None, cluster_by=None) -> None
         df.write.mode("overwrite").parquet(path)
 
 
-def replace_tables(tables: dict[str, DataFrame], partition_by=None, cluster_by=None, computed: bool = False) -> None:
+def _marker(path: str) -> str:
+    return path.rstrip("/") + "__staged/pending"
+
+
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """The JSON record in a marker file.  One that was cut short while it was
+    written counts as absent: what it announces had not begun."""
+    try:
+        return json.loads(read_text(spark, path) or "null")
+    except ValueError:
+        return None
+
+
+def publish_staged(spark: SparkSession, staging: str, path: str, schema: StructType, partition_by=None, cluster_by=None) -> None:
+    """Replace the table at ``path`` with the rows stored at ``staging``.
+
+    A marker beside the table names those rows until all are written.  If the
+    write stops halfway, the next one that reads the table with ``read_table``
+    or replaces it writes it from them first.
+    """
+    record = {"staging": staging, "schema": schema.json(), "partition_by": partition_by, "cluster_by": cluster_by}
+    write_text(spark, _marker(path), json.dumps(record))
+    _write(spark.read.schema(schema).parquet(staging), path, partition_by, cluster_by)
+    write_text(spark, _marker(path), "")
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Finish replacing the table at ``path`` if an earlier run stopped at it."""
+    record = read_record(spark, _marker(path))
+    if record:
+        publish_staged(spark, record["staging"], path, StructType.fromJson(json.loads(record["schema"])),
+                       record["partition_by"], record["cluster_by"])
+
+
+def replace_tables(tables: dict[str, DataFrame], partition_by=None, cluster_by=None) -> None:
     """Replace the tables at the given paths in full, or none of them: rows for
-    a path that exists are first computed beside it, so that a query that fails
-    leaves every stored table as it was.  Rows that are ``computed`` already,
-    as they come straight from files, are written at once."""
+    a path that exists are first stored beside it, so that a query that fails
+    leaves every stored table as it was, and a write that fails is finished by
+    the next run."""
     staged = {}
     for path, df in tables.items():
-        if not computed and (len(tables) > 1 or path_exists(df.sparkSession, path)):
-            staging = f"{path.rstrip('/')}__staged/{uuid.uuid4().hex}"
-            _write(df, staging)
-            staged[staging] = df.sparkSession
-            tables = tables | {path: df.sparkSession.read.schema(df.schema).parquet(staging)}
+        finish_replacement(df.sparkSession, path)
+        if len(tables) > 1 or path_exists(df.sparkSession, path):
+            staged[path] = f"{path.rstrip('/')}__staged/{uuid.uuid4().hex}"
+            _write(df, staged[path])
     for path, df in tables.items():
-        _write(df, path, partition_by, cluster_by)
-    for staging, spark in staged.items():
-        remove_own(spark, staging)
+        if path in staged:
+            publish_staged(df.sparkSession, staged[path], path, df.schema, partition_by, cluster_by)
+            remove_own(df.sparkSession, staged[path])
+        else:
+            _write(df, path, partition_by, cluster_by)
 
 
-def write_table(df: DataFrame, path: str, partition_by=None, cluster_by=None, computed: bool = False) -> None:
+def write_table(df: DataFrame, path: str, partition_by=None, cluster_by=None) -> None:
     """Replace the table at ``path`` in full; it stays as it was if ``df``
     fails.  With ``partition_by`` each value gets its own folder (NULL in a
     folder of its own) and rows are sorted by ``cluster_by`` inside each file,
     so min/max statistics let readers skip."""
-    replace_tables({path: df}, partition_by, cluster_by, computed)
+    replace_tables({path: df}, partition_by, cluster_by)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a stored table back.  Columns follow ``schema``'s order and types
     where given (partition columns read back last otherwise); stored columns
-    that the schema lacks come after them.  An empty table reads as empty."""
+    that the schema lacks come after them.  An empty table reads as empty, and
+    a replacement that stopped halfway is finished first."""
+    finish_replacement(spark, path)
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
@@ -181,18 +224,20 @@ class PartitionedTable:
     def recover(self) -> dict | None:
         """Finish a publish that an earlier run left pending and return its note;
         None when there was nothing to finish."""
-        text = read_text(self.spark, self._pending_path())
-        if not text:
+        pending = read_record(self.spark, self._pending_path())
+        if not pending:
             return None
-        pending = json.loads(text)
         if read_text(self.spark, self._done_path(pending["token"])) is not None:
             return None
         self._publish(pending)
         return pending.get("note")
 
     def last_note(self) -> dict | None:
-        text = read_text(self.spark, self.commit_dir + "/last")
-        return json.loads(text) if text else None
+        return read_record(self.spark, self.commit_dir + "/last")
+
+    def version(self) -> list[int]:
+        """Changes whenever the table is written, by this class or by Spark."""
+        return [modified(self.spark, f) for f in (self.path + "/_SUCCESS", self.commit_dir + "/last")]
 
     def _pending_path(self) -> str:
         return self.commit_dir + "/pending"

@@ -31,7 +31,7 @@ def _dimensions(spark):
 @pytest.mark.parametrize("bound", [None, 0])
 def test_tenant_mismatches(spark, monkeypatch, bound):
     if bound is not None:
-        monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", bound)
+        monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", bound)
     campaigns, accounts = _dimensions(spark)
     got = sorted(map(tuple, diagnostics.event_client_mismatches(staged_events(spark, _rows()), campaigns,
                                                                 accounts).collect()))
@@ -42,7 +42,7 @@ def test_tenant_mismatches(spark, monkeypatch, bound):
 @pytest.mark.parametrize("bound", [None, 0])
 def test_duplicate_event_ids_count_versions(spark, monkeypatch, bound):
     if bound is not None:
-        monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", bound)
+        monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", bound)
     got = [tuple(r) for r in diagnostics.duplicate_event_ids(staged_events(spark, _rows())).collect()]
     assert got == [("e1", 3, 2)]
 

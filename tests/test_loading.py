@@ -132,6 +132,18 @@ def test_parquet_files_are_checked_without_their_content(spark, scratch):
         frozenset("ab"): "a b.parquet", frozenset("a"): "c[1].parquet"}
 
 
+def test_the_check_takes_as_many_jobs_for_many_files(spark, scratch):
+    def jobs(name, files):
+        os.makedirs(f"{scratch}/{name}")
+        for i in range(files):
+            pq.write_table(pa.table({"a": [i]}), f"{scratch}/{name}/{i}.parquet")
+        spark.sparkContext.setJobGroup(name, name)
+        assert set(parquet_column_sets(spark, f"{scratch}/{name}")) == {frozenset("a")}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs("many", 40) == jobs("few", 2)
+
+
 ACCOUNT_HEADER = "account_id,account_name,industry,employee_count,client_id\n"
 
 

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tenantlens.operators.incremental import DuplicateBatchKey, lookback_cutoff, sync_columns, upsert_merge
 from tenantlens.plans import trend as T
 from tenantlens.sources.schemas import TREND
-from tenantlens.sources.storage import PartitionedTable
+from tenantlens.sources.storage import PartitionedTable, write_table
 from tests.conftest import event, staged_events
 
 UTC = dt.timezone.utc
@@ -75,6 +80,37 @@ def test_seed_can_be_any_age(spark, scratch):
     assert _prev_by_month(T.refresh_trend(spark, events, wpath, "window"), "a2") == [None, None]
 
 
+def _restate(folder, count):
+    """Put another count into the files of a stored month behind Spark's back."""
+    for file in glob.glob(f"{folder}/*.parquet"):
+        rows = pq.read_table(file, partitioning=None)
+        at = rows.column_names.index("total_events")
+        pq.write_table(rows.set_column(at, "total_events", pa.array([count] * len(rows), pa.int64())), file.replace("part-", "part-x"))
+        os.remove(file)
+        os.remove(os.path.join(folder, f".{os.path.basename(file)}.crc"))
+
+
+def test_a_refresh_reads_no_month_before_its_cutoff(spark, scratch):
+    rows = _month_rows("a1", [2, 3, 1, 4, 2, 5, 1, 2]) + _month_rows("a2", [7, 0, 0, 2, 0, 0, 1, 1], start_id=100)
+    path = f"{scratch}/trend"
+
+    def refreshed(last):
+        events = staged_events(spark, [r for r in rows if r[3].month <= last])
+        got = T.refresh_trend(spark, events, path)
+        recent = F.month("event_month") >= 4
+        return sorted(got.where(recent).collect()), sorted(T.engagement_trend(events).where(recent).collect())
+
+    refreshed(6)
+    for month in ("01", "03"):
+        _restate(f"{path}/event_month=2025-{month}-01", 99)
+    for last in (6, 7, 8, 8):  # the cutoff stays in April, and then moves on
+        got, expected = refreshed(last)
+        assert got == expected
+    # After a write by other means the seeds come from the stored rows again.
+    write_table(T.trend_table(spark, path).read().withColumn("total_events", F.col("total_events") + 10), path, partition_by="event_month")
+    assert _prev_by_month(T.refresh_trend(spark, staged_events(spark, rows), path), "a1")[5] == 12
+
+
 def test_stored_rows_absent_from_the_batch_stay(spark, scratch):
     rows = _month_rows("a1", [2, 3, 1, 4, 2])
     path = f"{scratch}/trend"
