@@ -161,6 +161,21 @@ def duplicate_dimension_keys(campaigns: DataFrame, accounts: DataFrame) -> DataF
 
 # -- quarantine ----------------------------------------------------------------
 
+def events_outside_campaign_dates(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Events dated outside every run of their campaign.
+
+    Each campaign row is a run from start to end date, both included and open
+    where NULL.  Undated events and those of unknown campaigns are left out.
+    A campaign's runs travel as one array: first only the widest of equal starts.
+    """
+    open_start, open_end = F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")
+    runs = campaigns.groupBy("campaign_id", F.coalesce("start_date", open_start).alias("first")).agg(
+        F.max(F.coalesce("end_date", open_end)).alias("last"))
+    runs = runs.groupBy("campaign_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    inside = F.exists("runs", lambda run: F.col("event_date").between(run["first"], run["last"]))
+    return events.where("event_date is not null").join(runs, "campaign_id").where(~inside).select(*events.columns)
+
+
 def quarantine_null_key_rows(spark: SparkSession, raw_tables: dict, quarantine_dir: str) -> DataFrame:
     """Store the raw rows each staging step drops, unchanged, in one
     quarantine table per source, and count them per set of missing ids."""
@@ -175,6 +190,11 @@ def quarantine_null_key_rows(spark: SparkSession, raw_tables: dict, quarantine_d
 
 # -- jobs over a source folder -------------------------------------------------
 
+def events_outside_campaign_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return events_outside_campaign_dates(staged(spark, source_dir, "raw_events"), staged(spark, source_dir, "raw_campaigns"))
+
+
+
 def _events(spark, source_dir):
     return staged(spark, source_dir, "raw_events")
 
@@ -292,3 +312,9 @@ def _missing_sql(table: str) -> str:
 
 
 QUARANTINE_NULL_KEY_ROWS_SQL = "\nunion all\n".join(_missing_sql(t) for t in STAGERS)
+EVENTS_OUTSIDE_CAMPAIGN_DATES_SQL = with_staged_views("""
+select * from stage_events e
+where event_date is not null and campaign_id in (select campaign_id from stage_campaigns)
+  and not exists (select 1 from stage_campaigns c where c.campaign_id = e.campaign_id
+                  and (c.start_date is null or e.event_date >= c.start_date)
+                  and (c.end_date is null or e.event_date <= c.end_date))""")

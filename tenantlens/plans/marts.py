@@ -142,6 +142,17 @@ def outperforming_campaigns(efficient: DataFrame) -> DataFrame:
     )
 
 
+def cost_percentiles(costs: DataFrame) -> DataFrame:
+    """Median and 90th percentile of the cost per meeting on each channel.
+
+    Quantile sketches merge across tasks, so no task holds a channel's costs.
+    Their rank error is below a thousandth of the rows.
+    """
+    return costs.where("cost_per_meeting is not null").groupBy("channel").agg(
+        F.count(F.lit(1)).alias("campaign_rows"), F.percentile_approx("cost_per_meeting", [0.5, 0.9], 10_000).alias("costs")
+    ).select("channel", "campaign_rows", F.col("costs")[0].alias("median_cost_per_meeting"), F.col("costs")[1].alias("p90_cost_per_meeting"))
+
+
 # -- account revenue ---------------------------------------------------------
 
 def _account_order():
@@ -283,6 +294,12 @@ def outperforming_campaigns_job(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
+def cost_percentiles_by_channel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical and high cost per booked meeting on each channel."""
+    return cost_percentiles(campaign_costs(meetings_by_campaign(staged(spark, source_dir, "raw_events")),
+                                           staged(spark, source_dir, "raw_campaigns")))
+
+
 def top_accounts_job(spark: SparkSession, source_dir: str, store: str | None = None,
                      start_date=ACCOUNTS_START_DATE, k: int = ACCOUNTS_TOP_K) -> DataFrame:
     """Build and store the top-accounts mart, replacing its previous contents."""
