@@ -1,11 +1,11 @@
 """Find documents that hold benchmark items, also with other numbers and names.
 
-Words are canonicalised: numbers, units after a number, and names (capitalised
+Words are canonicalised: numbers (in digits or words), units after a number, and names (capitalised
 words inside a sentence) become typed placeholders, so that "Ann has 3 apples"
 and "Tom has 12 apples" have the same template.  Windows of eight template
 tokens are hashed and joined with those of the benchmark.  Windows that follow
-each other in both texts form one occurrence, in which names must be
-consistent: equal names stay equal and different ones different.  Numbers are
+each other in both texts form one occurrence.  From its first window to its
+last, names must be consistent: equal names stay equal and different ones different.  Numbers are
 free, because they are often equal by chance.  A sentence may also start with a name, so a second template takes
 every capitalised first word for one.  Plain lower-case windows are joined too,
 so that a copy is found whatever its capitals.  An item shorter than a window
@@ -15,6 +15,7 @@ is one window of its own length.
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,11 @@ UNITS = """
     c f k degree degrees percent cent cents dollar dollars euro euros usd eur w kw v a hz mph kph
 """.split()
 
+NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
+""".split()
+
 _CODE = np.arange(256)
 _DIGIT = (_CODE >= ord("0")) & (_CODE <= ord("9"))
 _UPPER = (_CODE >= ord("A")) & (_CODE <= ord("Z"))
@@ -51,12 +57,12 @@ _STOP = np.isin(_CODE, [ord(c) for c in ".!?:;|\n"])
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 
 
-def _unit_hashes() -> np.ndarray:
-    data = " ".join(UNITS).encode()
+def _hashes(words: list[str]) -> np.ndarray:
+    data = " ".join(words).encode()
     return np.unique(hash_words(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]), _TABLE)[0])
 
 
-_UNIT_HASHES = _unit_hashes()
+_UNIT_HASHES, _NUMBER_HASHES = _hashes(UNITS), _hashes(NUMBER_WORDS)
 
 
 def token_views(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -73,9 +79,9 @@ def token_views(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray,
     lead = data[starts]
     accented = (lead == 0xC3) & (data[np.minimum(starts + 1, len(data) - 1)] < 0x9F)
     capital = _UPPER[lead] | accented
+    number = _DIGIT[lead] | np.isin(plain, _NUMBER_HASHES)
     for names in (capital & ~first, capital):
-        kind = np.where(names, _NAME, 0)
-        kind[_DIGIT[lead]] = _NUMBER
+        kind = np.where(number, _NUMBER, np.where(names, _NAME, 0))
         after_number = np.flatnonzero(np.append(False, kind[:-1] == _NUMBER) & ~new_text)
         kind[after_number[np.isin(plain[after_number], _UNIT_HASHES)]] = _UNIT
         same = np.append(False, (kind[1:] == kind[:-1]) & (kind[1:] > 0)) & ~new_text & ~(first & (kind == _NAME))
@@ -130,13 +136,14 @@ class Index:
         self.bits = np.zeros(1 << 22, dtype=bool)
         self.bits[(self.hashed & np.uint64((1 << 22) - 1)).astype(np.int64)] = True
 
-    def lookup(self, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(window, entry) for every entry of the index that has the hash of a window."""
-        maybe = np.flatnonzero(self.bits[(hashed & np.uint64((1 << 22) - 1)).astype(np.int64)])
-        low = np.searchsorted(self.hashed, hashed[maybe], "left")
-        many = np.searchsorted(self.hashed, hashed[maybe], "right") - low
-        entry = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)
-        return np.repeat(maybe, many), entry
+
+def entries(index, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(window, entry) for every entry of the index that has the hash of a window."""
+    maybe = np.flatnonzero(index.bits[(hashed & np.uint64((1 << 22) - 1)).astype(np.int64)])
+    low = np.searchsorted(index.hashed, hashed[maybe], "left")
+    many = np.searchsorted(index.hashed, hashed[maybe], "right") - low
+    entry = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)
+    return np.repeat(maybe, many), entry
 
 
 def _consistent(pairs: set[tuple[int, int]]) -> bool:
@@ -144,28 +151,36 @@ def _consistent(pairs: set[tuple[int, int]]) -> bool:
     return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
 
 
-def find_items(index: Index, texts: pa.Array) -> list[list[dict]]:
-    """For each text the items it holds, with the share of their windows and the number of changed values."""
+def find_items(index, texts: pa.Array) -> list[list[dict]]:
+    """For each text the items of an index that it holds, with the share of their windows and the number of changed values."""
     found = [[] for _ in range(len(texts))]
     for first, data, offsets in text_slices(texts):
         hits: dict[tuple[int, int], list] = {}
+        mixed: set[tuple[int, int]] = set()
         for view, tokens in enumerate(token_views(data, offsets)):
             codes, values, _ = tokens
             runs: dict[tuple[int, int, int, int], list] = {}
             for size in index.sizes[view]:
                 hashed, text, at = windows(*tokens, view, size)
-                for w, e in zip(*index.lookup(hashed)):
+                for w, e in zip(*entries(index, hashed)):
                     if index.view[e] == view:
                         runs.setdefault((text[w], index.item[e], at[w] - index.at[e], size), []).append((at[w], index.at[e]))
             held: dict[tuple[int, int], tuple[set, int]] = {}
+            unlike: dict[tuple[int, int], set] = {}
             for (doc, item, _, size), places in runs.items():
-                slots = {(e + i, w + i) for w, e in places for i in range(size) if values[w + i]}
+                (w, e), last = min(places), max(places)[0] + size
+                slots = {(e + i, w + i) for i in range(last - w) if values[w + i] and index.values[e + i]}
                 pairs = {(int(index.values[e]), int(values[w])) for e, w in slots}
                 if _consistent({(int(index.values[e]), int(values[w])) for e, w in slots if codes[w] == _NAME}):
                     seen, changed = held.get((doc, item), (set(), 0))
                     held[doc, item] = seen | {e for _, e in places}, max(changed, sum(a != b for a, b in pairs))
+                else:
+                    unlike.setdefault((doc, item), set()).update(e for _, e in places)
             for key, (seen, changed) in held.items():
-                hits.setdefault(key, []).append((len(seen) / index.counts[view][key[1]], -changed))
+                # The last view cannot tell names that the one before has found to be mixed up.
+                if view < 2 or key not in mixed:
+                    hits.setdefault(key, []).append((len(seen) / index.counts[view][key[1]], -changed))
+            mixed = {key for key, seen in unlike.items() if len(seen) >= COVERAGE * index.counts[view][key[1]]}
         for (doc, item), views in sorted(hits.items()):
             share, changed = max(views)
             if share >= COVERAGE:
@@ -178,7 +193,7 @@ def _searcher(index):
 
     @F.arrow_udf("array<struct<item_id:bigint,coverage:double,changed_values:bigint>>")
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(find_items(index.value, texts), pa.list_(item))
+        return pa.array(find_items(SimpleNamespace(**index.value), texts), pa.list_(item))
 
     return search
 
@@ -197,7 +212,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks") -> Da
     for block in range(blocks):
         rows = benchmark.where((F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) & F.col("item_id").isNotNull())
         rows = rows.select("item_id", "text").distinct().orderBy("item_id", "text").toPandas()
-        index = docs.sparkSession.sparkContext.broadcast(Index(rows["item_id"].tolist(), rows["text"].tolist()))
+        # Plain lists and arrays can be read where this package is not installed.
+        index = docs.sparkSession.sparkContext.broadcast(vars(Index(rows["item_id"].tolist(), rows["text"].tolist())))
         leaks.append(_searcher(index)("text"))
     return docs.withColumn(name, F.concat(*leaks))
 
