@@ -58,7 +58,10 @@ def earlier_copies(levels: list[DataFrame], order: DataFrame) -> DataFrame:
                  for m in (F.col("marker"), F.lit(True))]
         # The first suffix of an interval has no earlier copy of the longer prefix, but later ones go on comparing with it.
         places = F.when(F.col("first") < suffix, F.array(moves[0])).when(F.col("first") == suffix, F.array(stays, moves[1])).otherwise(F.array(stays))
-        found = tried.join(first.where("n > 1").drop("n"), "longer", "left").select("doc", "line", "place", F.inline(places))
+        # Most suffixes have no longer prefix to compare; they stay as they are, without a join.
+        longer = tried.where("longer is not null").join(first.where("n > 1").drop("n"), "longer", "left")
+        found = longer.select("doc", "line", "place", F.inline(places)).union(
+            tried.where("longer is null").select("doc", "line", "place", "length", "rank", "marker"))
     return found.where("length > 0 and not marker").select("doc", "line", "length")
 
 
