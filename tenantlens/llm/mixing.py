@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, weights, budget_share: float, max_epochs: float
     edge = (
         buckets.withColumn("before", before)
         .join(plan, F.col("source").eqNullSafe(F.col("of")))
-        .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("bucket_size")))
+        .where((F.col("rest") > 0) & (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("bucket_size")))
         .select("of", F.col("bucket").alias("edge"), "before", "rest")
     )
     edge = saved(edge)
