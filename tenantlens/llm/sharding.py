@@ -18,8 +18,9 @@ from pyspark.sql.types import LongType
 
 from tenantlens.llm.tables import lookup, read_table, saved
 
-#: Ranges for each shard, and sampled keys for each range.
+#: The least ranges for each shard, the most bytes of a mean range, and sampled keys for each range.
 RANGES_PER_SHARD = 8
+RANGE_BYTES = 1 << 30
 SAMPLES_PER_RANGE = 24
 #: Equal texts stay in one shard while together they are at most this part of it.
 WHOLE_GROUP = 0.1
@@ -122,20 +123,23 @@ def _shard_starts(rows: DataFrame, splitters, ranges, shards: int) -> list[tuple
     return sorted(k for r, t in zip(holds, targets) if (k := found.get(float(t), after(r))))
 
 
-def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int, seed: int = 0, copy: str | None = None) -> DataFrame:
     """Add size, shard (0 to shards - 1) and slot (0, 1, ... in the shard) to documents.
 
     `docs` has doc_id and text; the added columns replace columns of the same
     name.  A record counts the UTF-8 bytes of its text plus 8; a null text has
     none.  Shards differ from an equal share by at most half a record or half
     a small group of equal texts at either end.  Rows with the same id and
-    text stay together.  Rows of a shard come out in the order of their slots
+    text stay together, unless a column `copy` numbers them: then each copy has
+    a place of its own, and equal texts are spread over the shards.  Rows of a shard come out in the order of their slots
     within each range.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
-    keys = {"__a": F.xxhash64("text"), "__b": F.xxhash64("doc_id", "text")}
+    number = [copy] if copy else []
+    keys = {"__a": F.xxhash64("text", *number), "__b": F.xxhash64("doc_id", "text", *number)}
     rows = saved(docs.select(*[v.alias(k[2:]) for k, v in keys.items()], size.alias("size")))
-    splitters, ranges = balanced_ranges(rows, shards * RANGES_PER_SHARD, seed)
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    splitters, ranges = balanced_ranges(rows, max(shards * RANGES_PER_SHARD, total // RANGE_BYTES), seed)
     starts = _shard_starts(rows, splitters, ranges, shards)
     splitters = sorted({*splitters, *starts})
     first, places, counts = sorted(starts), [], [0] * shards
