@@ -78,6 +78,11 @@ def test_mix_comes_near_its_targets(docs, none):
     assert mixing.mix_sources(none, mixing.cycled_weights(), 1.5).count() == 0
 
 
+def test_texts_without_words_get_no_extra_copy(spark):
+    rows = spark.createDataFrame([(i, "a", "" if i % 2 else "some words here") for i in range(40)], "doc_id long, source string, text string")
+    assert {r.copies for r in mixing.mix_sources(rows, mixing.cycled_weights(), 2.0).collect()} == {2}
+
+
 def test_water_filling_reshares_what_capped_sources_leave(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 1.0), ("d", 50, 0.0)], "source string, source_size long, weight double")
     targets = {r.source: r.target for r in mixing.fill_targets(sources, 140.0, 2.0).collect()}
@@ -139,6 +144,20 @@ def test_numbers_may_be_equal_by_chance(spark):
     assert leaked(spark, item, [item.replace("3 apples", "4 apples").replace("3 pears", "7 pears"), item.replace("3", "5").replace("12", "5")]) == {0, 1}
 
 
+def test_spelled_numbers_may_change_and_names_are_compared_throughout(spark):
+    item = "On Monday the baker sells three apples and twenty two pears to the man from the village by the lake."
+    assert leaked(spark, item, [item.replace("three", "four").replace("twenty two", "9")]) == {0}
+    item = "Today Ann has 3 apples and Tom gives Ann 12 more apples. How many apples does Ann have now?"
+    names = iter(["Sue", "Jim", "Jim"])
+    mixed = " ".join(next(names) if w == "Ann" else w for w in item.split())
+    assert leaked(spark, item, [mixed, item.replace("Ann", "Sue")]) == {1}
+
+
+def test_the_search_needs_no_installed_package(spark):
+    index = decontamination.Index([1], ["a text of some words that is long enough for a window"])
+    assert {type(v).__module__.split(".")[0] for v in vars(index).values()} <= {"builtins", "numpy"}
+
+
 def test_short_items_are_found_whole(spark):
     texts = ["They ask: what is the capital of France? Paris.", "What is the capital of a country?", "the capital of France", "France"]
     assert leaked(spark, "What is the capital of France?", texts) == {0}
