@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.llm.decontamination import mark_leaks
@@ -50,8 +50,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard, of 24 with nearly equal bytes, and its slot there."""
-    return shard_documents(docs, 24)
+    """Give every document its shard, of 24 with nearly equal bytes, and its slot there.
+    The copies that the mix made of a document are spread, so that training meets them far apart."""
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return shard_documents(docs.withColumn("__copy", F.row_number().over(same)), 24, copy="__copy").drop("__copy")
 
 
 STAGES = [
