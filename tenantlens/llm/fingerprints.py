@@ -10,8 +10,6 @@ share of equal samples estimates it.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +18,13 @@ from tenantlens.llm.tables import lookup, read_table, saved
 SAMPLES = 32
 #: Hex digits that a fingerprint keeps of each sample.
 DIGITS = 4
-#: Text of neighbouring documents that one task compares.
+#: Text of neighbouring documents that one task compares, unless that makes more than MAX_RANGES ranges.
 RANGE_BYTES = 4 << 20
+MAX_RANGES = 1 << 17
+#: Keys that are drawn for each range to find where it starts.
+KEYS_PER_RANGE = 16
+#: Starts of ranges that are searched at once.
+_STARTS = 256
 _LOWEST = -(1 << 63)
 
 
@@ -38,7 +41,9 @@ def sample_value(term: Column, weight_log: Column, number: int) -> Column:
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """The `fingerprint` of the text of each row, by its `keys`, which tell all rows apart.
     If the rows are partitioned by one of the keys, nothing is shuffled."""
-    words = texts.select(*keys, F.explode(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")).alias("word"))
+    # White space around a text adds no word; a text without words has the empty one.
+    trimmed = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    words = texts.select(*keys, F.explode(F.split(trimmed, r"[\x20\x09-\x0D]+")).alias("word"))
     counts = words.groupBy(*keys, F.xxhash64("word").alias("term")).agg(F.count(F.lit(1)).alias("n"))
     weighted = counts.select(*keys, "term", F.log("n").alias("weight"))
     samples = weighted.groupBy(*keys).agg(*[F.min(sample_value(F.col("term"), F.col("weight"), i)).alias(f"s{i}") for i in range(SAMPLES)])
@@ -52,12 +57,28 @@ def likeness(a: str, b: str) -> Column:
     return sum(same[1:], same[0]) / float(SAMPLES)
 
 
-def _range_of(doc_id: Column, starts: list[int]) -> Column:
-    """The range of an id among sorted starts, found among every n-th start first."""
-    step = max(1, math.isqrt(len(starts)))
-    blocks = F.array(*[F.array(*map(F.lit, starts[i:i + step])) for i in range(0, len(starts), step)])
-    block = F.size(F.filter(F.array(*map(F.lit, starts[::step])), lambda s: s <= doc_id))
-    return (block - 1) * step + F.size(F.filter(F.element_at(blocks, block), lambda s: s <= doc_id))
+def range_starts(keys: DataFrame, total: int, parts: int) -> Column:
+    """The first keys of all but the lowest of about `parts` ranges of equal size, in sorted
+    blocks, of rows (key, size) that have `total` bytes.  It is one literal, however many they are.
+
+    Keys are drawn in proportion to their size, large ones several times, by a hash, so a task
+    that is run again draws the same ones.  Every so many draws start a range.
+    """
+    chance = (F.shiftrightunsigned(F.xxhash64("key", F.lit("range")), 11) + 0.5) / float(1 << 53)
+    draws = F.floor(F.col("size") * (parts * KEYS_PER_RANGE / max(total, 1)) + chance)
+    drawn = keys.select("key", draws.alias("draws")).where("draws > 0")
+    drawn = drawn.withColumn("n", F.sum("draws").over(Window.orderBy("key").rowsBetween(Window.unboundedPreceding, 0)))
+    starts = drawn.where(F.floor(F.col("n") / KEYS_PER_RANGE) > F.floor((F.col("n") - F.col("draws")) / KEYS_PER_RANGE))
+    blocks = starts.groupBy(F.floor(F.col("n") / (KEYS_PER_RANGE * _STARTS))).agg(F.sort_array(F.collect_list("key")).alias("block"))
+    found = blocks.agg(F.sort_array(F.collect_list("block")).alias("starts"))
+    return F.from_json(F.lit(found.select(F.to_json("starts")).first()[0]), found.schema["starts"].dataType)
+
+
+def range_of(key: Column, starts: Column) -> Column:
+    """The range of a key: how many starts are at or below it, counted in its block only."""
+    block = F.size(F.filter(starts, lambda b: F.get(b, F.lit(0)) <= key))
+    inside = F.size(F.filter(F.get(starts, block - 1), lambda s: s <= key))
+    return F.when(block > 0, (block - 1) * (_STARTS + 1) + inside).otherwise(0)
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
@@ -71,24 +92,23 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     near_edited and near_next.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), F.coalesce("doc_id", F.lit(_LOWEST)).alias("place"), F.xxhash64(text).alias("tie"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    key = F.struct(F.coalesce("doc_id", F.lit(_LOWEST)).alias("place"), F.xxhash64(text).alias("tie"))
+    docs = docs.select("doc_id", text.alias("text"), key.alias("key"))
+    size = docs.agg(F.sum(F.octet_length("text") + 8)).first()[0]
     if size is None:
         return docs.sparkSession.createDataFrame([], "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                                      "edited_fingerprint string, near_edited double, near_next double")
-    parts = size // RANGE_BYTES + 1
-    cuts = docs.agg(F.percentile_approx("place", [i / parts for i in range(parts)], 100 * parts)).first()[0]
-    starts = sorted({_LOWEST, *cuts[1:]})
-    docs = docs.withColumn("range", _range_of(F.col("place"), starts))
+    parts = min(size // RANGE_BYTES + 1, MAX_RANGES)
+    starts = range_starts(docs.select("key", (F.octet_length("text") + 8).alias("size")), size, parts)
+    docs = docs.withColumn("range", range_of(F.col("key"), starts))
 
     # The last document of a range is followed by the first of the next range that has any.
-    heads = saved(docs.groupBy("range").agg(F.max(F.struct("place", "tie")).alias("head")))
+    heads = saved(docs.groupBy("range").agg(F.max("key").alias("key")))
     around = Window.orderBy(F.desc("range"))
-    heads = heads.select("range", F.coalesce(F.lead("head").over(around), F.first("head").over(around)).alias("head"))
-    heads = saved(heads.select(F.col("range").alias("of"), "head.*"))
-    heads = docs.drop("range", "doc_id").withColumnRenamed("text", "head").join(lookup(heads), ["place", "tie"]).select("of", "head").dropDuplicates(["of"])
+    heads = saved(heads.select(F.col("range").alias("of"), F.coalesce(F.lead("key").over(around), F.first("key").over(around)).alias("key")))
+    heads = docs.select("key", F.col("text").alias("head")).join(lookup(heads), "key").select("of", "head").dropDuplicates(["of"])
 
-    order = Window.partitionBy("range").orderBy(F.desc("place"), F.desc("tie"))
+    order = Window.partitionBy("range").orderBy(F.desc("key"))
     rows = docs.repartition(parts, "range").withColumns({"row": F.row_number().over(order), "next": F.lead("text").over(order)})
     rows = rows.join(heads, F.col("range") == F.col("of"), "left")
     last = F.col("next").isNull()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -253,18 +254,37 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(rows.limit(0), rules).count() == 0
 
 
-def test_fingerprints_estimate_likeness(docs, none):
-    got = fingerprints.fingerprint_edits(docs).toPandas()
-    rows = sorted(((r[0] if r[0] is not None else -1, r[1] or "") for r in made_up_docs()), reverse=True)
-    assert len(got) == len(rows) and got[["near_edited", "near_next"]].stack().between(0, 1).all()
-    texts = dict(rows)
+@pytest.mark.parametrize("range_bytes", [1 << 22, 2000])
+def test_fingerprints_of_edited_texts(spark, docs, none, monkeypatch, range_bytes):
+    monkeypatch.setattr(fingerprints, "RANGE_BYTES", range_bytes)
+    monkeypatch.setattr(fingerprints, "_STARTS", 4)
+    rows = {r[:2] for r in made_up_docs() if r[0] not in (None, 5)}
+    found = fingerprints.fingerprint_edits(docs.where("doc_id <> 5").dropDuplicates(["doc_id"])).toPandas().set_index("doc_id")
+    order = [(i, t or "") for i, t in sorted(rows, key=lambda r: -r[0])]
+    assert len(found) == len(order)
     by_text = {}
-    for doc, print_ in zip(got["doc_id"].fillna(-1), got["fingerprint"]):
-        if doc not in (5,):
-            assert by_text.setdefault(texts[doc], print_) == print_
+    for (doc, text), (after, follower) in zip(order, order[1:] + order[:1]):
+        half, row = len(text) // 2, found.loc[doc]
+        edited = text[:len(text) - half] + follower[:half]
+        assert (row["n_chars"], row["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert by_text.setdefault(text, row["fingerprint"]) == row["fingerprint"]
+        same = lambda a, b: sum(a[i:i + 4] == b[i:i + 4] for i in range(0, len(a), 4)) / fingerprints.SAMPLES
+        assert row["near_edited"] == same(row["fingerprint"], row["edited_fingerprint"])
+        assert row["near_next"] == same(row["fingerprint"], found.loc[after]["fingerprint"])
+    # Repeated rows, repeated ids and null ids keep a row each.
+    assert fingerprints.fingerprint_edits(docs).count() == len(made_up_docs())
     assert fingerprints.fingerprint_edits(none).count() == 0
 
 
+def test_ranges_of_keys_follow_their_size(spark):
+    keys = spark.range(20_000).select(F.struct(F.col("id")).alias("key"), F.when(F.col("id") < 1000, 191).otherwise(10).alias("size"))
+    starts = fingerprints.range_starts(keys, 381_000, 600)
+    found = keys.select("size", "key.id", fingerprints.range_of(F.col("key"), starts).alias("range"))
+    got = found.groupBy("range").agg(F.sum("size").alias("size"), F.min("id").alias("first"), F.max("id").alias("last")).orderBy("range").collect()
+    assert 500 < len(got) < 700 and max(r["size"] for r in got) < 4 * 381_000 / 600
+    assert all(a["last"] < b["first"] for a, b in zip(got, got[1:]))
+
+
 def test_likeness_is_the_weighted_jaccard_similarity(spark):
     rng = random.Random(4)
     pairs = [tuple([f"{c}{i}" for c in rng.choices(letters, k=40)] for letters in ("abcdefghij", "cdefghijkl")) for i in range(300)]
