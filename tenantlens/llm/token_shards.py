@@ -7,10 +7,10 @@ its cycle while it is outside the range in use.  Ranges of places become shard
 files of fixed stride, so the n-th sequence of a shard is found by seeking, and
 training reads on from any place after a stop.
 
-A text has at most one token for each of its UTF-8 bytes, which bounds its
-sequences before it is tokenised.  The permutation runs over these bounds, so
-the corpus is tokenised once; a sequence's slot is its rank among the places
-that are taken.
+The numbers that are permuted hold the task and the sequence's place in it, as
+Spark's own increasing ids do.  They have gaps, so no task waits for the counts
+of others and the corpus is tokenised once; a sequence's slot is its rank among
+the places that are taken.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 HEADER = np.dtype([("doc_id", "<i8"), ("part", "<i4"), ("n_tokens", "<i4")])
 MARK = b"\xff\xff"
 _ROUNDS = 6
+#: Most sequences of a task, as a power of two, and most places: those of 30 million tasks.
+TASK_BITS = 33
+PLACES = 30_000_000 << TASK_BITS
 
 
 def tokenizer(ranks: bytes) -> tiktoken.Encoding:
@@ -71,26 +74,25 @@ def record_bytes(length: int) -> int:
     return HEADER.itemsize + 2 * length + len(MARK)
 
 
-def write_token_shards(docs: DataFrame, ranks: bytes, folder: str, length: int = 512, shard_bytes: int = 16 << 20, key: int = 0) -> None:
+def write_token_shards(docs: DataFrame, ranks: bytes, folder: str, length: int = 512, shard_bytes: int = 32 << 20, key: int = 0) -> None:
     """Write the sequences of documents (doc_id, text) to shard files in a new `folder`.
 
-    `ranks` is the content of a tiktoken vocabulary file.  A shard takes about
-    `shard_bytes` of text.  Files are shard=N/part-*; despite their ending they
+    `ranks` is the content of a tiktoken vocabulary file.  A text has at most one
+    token for each of its UTF-8 bytes, which bounds the sequences; shards are so
+    many that at this bound each takes about `shard_bytes`, whatever the length of
+    the texts.  Files are shard=N/part-*; despite their ending they
     hold binary records: header, `length` little-endian 16-bit ids and a mark.
     The last sequence of a text is filled up with zeros.  Null and empty texts
     have no sequence; a null doc_id is stored as -1.
     """
-    bound = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / length)
-    parts = docs.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(bound).alias("n")).orderBy("part").collect()
-    total = sum(r.n for r in parts)
-    context = docs.sparkSession.sparkContext
-    known = context.broadcast((ranks, dict(zip((r.part for r in parts), accumulate((r.n for r in parts), initial=0)))))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, -(-size // shard_bytes))
+    bound = docs.agg(F.sum(F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / length))).first()[0] or 0
+    shards = max(1, -(-bound * record_bytes(length) // shard_bytes))
+    stride = -(-PLACES // shards)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(known.value[0])._core_bpe.encode_ordinary
-        at = known.value[1].get(TaskContext.get().partitionId(), 0)
+        encode = tokenizer(vocabulary.value)._core_bpe.encode_ordinary
+        at = TaskContext.get().partitionId() << TASK_BITS
         for batch in batches:
             for first in range(0, len(batch), 256):
                 numbers, records = [], []
@@ -100,11 +102,10 @@ def write_token_shards(docs: DataFrame, ranks: bytes, folder: str, length: int =
                         own = ids[start:start + length]
                         header = np.array((-1 if doc is None else doc, part, len(own)), dtype=HEADER).tobytes()
                         records.append(header + own.tobytes().ljust(2 * length, b"\0"))
-                        numbers.append(at + part)
-                    at += -(-len(text.encode()) // length) if text else 0
-                place = permuted(np.array(numbers, dtype=np.int64), total, key)
-                shard = (place * shards // max(total, 1)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(place), pa.array(records, pa.binary())], ["shard", "place", "record"])
+                        numbers.append(at)
+                        at += 1
+                place = permuted(np.array(numbers, dtype=np.int64), PLACES, key)
+                yield pa.RecordBatch.from_arrays([pa.array(place // stride), pa.array(place), pa.array(records, pa.binary())], ["shard", "place", "record"])
 
     placed = docs.select("doc_id", "text").mapInArrow(sequences, "shard long, place long, record binary")
     placed = placed.repartition(shards, "shard").sortWithinPartitions("shard", "place", "record")

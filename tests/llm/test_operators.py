@@ -212,6 +212,19 @@ def test_token_shards_give_the_texts_back(spark, docs, scratch):
     assert sorted(found["slot"]) == list(range(len(found))) and found["shard"].nunique() > 3
 
 
+def test_shards_of_tiny_texts_stay_small(spark, none, scratch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    # Null ids, repeated rows and a column whose name the records use too.
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 100).alias("doc_id"), F.lit("tiny txt").alias("text"), F.lit(1).alias("shard"))
+    token_shards.write_token_shards(rows, ranks, f"{scratch}/tiny", shard_bytes=100 * token_shards.record_bytes(512))
+    found = token_shards.read_token_shards(spark, f"{scratch}/tiny").toPandas()
+    assert sorted(found["slot"]) == list(range(3000)) and (found["doc_id"] == -1).sum() == 1000
+    assert found.groupby("shard").size().max() < 200
+    token_shards.write_token_shards(none, ranks, f"{scratch}/none")
+    assert spark.read.text(f"{scratch}/none").count() == 0
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 64, 1000])
 def test_permutation_is_one_to_one(count):
     assert sorted(token_shards.permuted(np.arange(count), count, key=9)) == list(range(count))
