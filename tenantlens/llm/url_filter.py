@@ -22,7 +22,8 @@ _TOKEN = r"[^a-z0-9]+"
 @dataclass(frozen=True)
 class Rule:
     """`pattern` runs on the lower-case host followed by the path.  The rule
-    of the highest (rank, length of its name) that fits a URL decides."""
+    of the highest (rank, length of its name) that fits a URL decides.  The index
+    finds a rule by its tokens, so a rule without any is refused."""
 
     name: str
     verdict: str
@@ -30,6 +31,10 @@ class Rule:
     tokens: tuple[str, ...]
     rank: int = 0
 
+    def __post_init__(self) -> None:
+        if not self.tokens or any(re.search(_TOKEN, t) or not t for t in self.tokens):
+            raise ValueError(f"the rule {self.name!r} needs literal tokens of a-z and 0-9")
+
 
 def site_rule(site: str, verdict: str) -> Rule:
     """Fits `site` (host and start of the path, like example.org/news/) and all its subdomains."""

@@ -265,6 +265,9 @@ def test_url_rules(spark):
     got = url_filter.judge_urls(rows, rules).collect()
     assert len(got) == len(cases) + 1 and all((r.host, r.path, r.rule, r.verdict) == cases[r.url] for r in got)
     assert url_filter.judge_urls(rows.limit(0), rules).count() == 0
+    for tokens in [(), ("",), ("two words",)]:
+        with pytest.raises(ValueError, match="literal tokens"):
+            url_filter.Rule("any", "block", ".*", tokens)
 
 
 @pytest.mark.parametrize("range_bytes", [1 << 22, 2000])
