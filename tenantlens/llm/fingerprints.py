@@ -111,22 +111,26 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("range").orderBy(F.desc("key"))
     rows = docs.repartition(parts, "range").withColumns({"row": F.row_number().over(order), "next": F.lead("text").over(order)})
     rows = rows.join(heads, F.col("range") == F.col("of"), "left")
-    last = F.col("next").isNull()
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(F.coalesce("next", "head"), F.lit(1), half))
+    rows = rows.withColumn("edited", edited)
+
+    # Words are grouped under numbers only: a digest of the text in the key would be copied for each word.
+    # The digests are joined back from the same partitions, so no text is shuffled for them.
+    keys = ["range", "row", "doc_id"]
     versions = F.array(
         F.struct(F.lit(0).alias("version"), F.col("text")),
         F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")),
-        F.struct(F.lit(2).alias("version"), F.when(last, F.col("head")).alias("text")))
-    rows = rows.withColumn("edited", edited).select(
-        "range", "row", "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        F.explode(F.filter(versions, lambda v: (v.version < 2) | v.text.isNotNull())).alias("v"))
-    keys = ["range", "row", "doc_id", "n_chars", "edited_sha256"]
-    found = fingerprints(rows.select(*keys, "v.version", "v.text"), [*keys, "version"])
+        F.struct(F.lit(2).alias("version"), F.when(F.col("next").isNull(), F.col("head")).alias("text")))
+    texts = rows.select(*keys, F.explode(F.filter(versions, lambda v: (v.version < 2) | v.text.isNotNull())).alias("v"))
+    found = fingerprints(texts.select(*keys, "v.version", "v.text"), [*keys, "version"])
     of = lambda version: F.max(F.when(F.col("version") == version, F.col("fingerprint")))
     found = found.groupBy(*keys).agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint"), of(2).alias("head"))
     found = found.withColumn("next", F.coalesce("head", F.lead("fingerprint").over(Window.partitionBy("range").orderBy("row"))))
+    digests = rows.select(*keys, n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")).alias("d")
+    same = [F.col(f"f.{k}").eqNullSafe(F.col(f"d.{k}")) if k == "doc_id" else F.col(f"f.{k}") == F.col(f"d.{k}") for k in keys]
+    found = found.alias("f").join(digests, same).drop(F.col("f.doc_id"))
     return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                         likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next").alias("near_next"))
 
