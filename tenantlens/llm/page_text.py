@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict, deque
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import blake2b
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +59,6 @@ _PARTS = frozenset("""
 """.split())
 #: Text nested deeper than this stays with the ancestor at this depth.
 _DEPTH = 100
-#: Pairs of unmatched blocks that are compared as trees; in longer lists equal labels pair in order.
-_PAIRS = 10_000
 
 #: A node is template when at least this many different pages of the host have it, this share of them with the same text.
 TEMPLATE_PAGES = 3
@@ -139,24 +139,64 @@ def parse(page: str) -> Block:
     return root
 
 
-def _matched(a: Block, b: Block) -> int:
-    """Simple tree matching: the most nodes that two trees share with order and ancestry kept."""
-    if a.label != b.label:
-        return 0
-    right = b.blocks()
-    best = [0] * (len(right) + 1)
-    for x in a.blocks():
-        row = [0]
-        for j, y in enumerate(right):
-            row.append(max(row[j], best[j + 1], best[j] + _matched(x, y)))
-        best = row
-    return best[-1] + 1
+class _Trees:
+    """Numbers of the trees below blocks, which equal trees share, and simple tree matching on them."""
+
+    def __init__(self):
+        self.numbers, self.trees = {}, []
+        self.matched = lru_cache(maxsize=100_000)(self._matched)
+
+    def number(self, block: Block) -> int:
+        below = tuple(self.number(child) for child in block.blocks())
+        found = self.numbers.setdefault((block.label, below), len(self.trees))
+        if found == len(self.trees):
+            self.trees.append((block.label, below, 1 + sum(self.trees[child][2] for child in below)))
+        return found
+
+    def _matched(self, a: int, b: int) -> int:
+        """The most nodes that two trees share with order and ancestry kept."""
+        (label, left, nodes), (other, right, _) = self.trees[a], self.trees[b]
+        if label != other or a == b:
+            return nodes if a == b else 0
+        return 1 + max(int(row[-1]) for row in self._best(left, right))
+
+    def _best(self, left: Sequence[int], right: Sequence[int], best: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """For none of the trees on the left, the first, the first two and so on: the most nodes
+        that they share with the first 0, 1, 2... trees on the right.  ``best`` may give the first row."""
+        best = np.zeros(len(right) + 1, np.int64) if best is None else best
+        yield best
+        kinds, places = np.unique(np.array(right, np.int64), return_inverse=True)
+        for x in left:
+            gain = np.array([self.matched(x, y) for y in kinds.tolist()], np.int64)
+            if gain.any():
+                best = np.maximum.accumulate(np.concatenate([best[:1], np.maximum(best[1:], best[:-1] + gain[places])]))
+            yield best
+
+    def pairs(self, left: Sequence[int], right: Sequence[int]) -> Iterator[tuple[int, int]]:
+        """The places of the trees that are matched, from the last to the first.
+
+        Only some rows are kept, and those between them are made again, so long lists need little memory."""
+        step = isqrt(len(left)) + 1
+        kept = [row for i, row in enumerate(self._best(left, right)) if i % step == 0]
+        i, j, start = len(left), len(right), len(left)
+        while i and j:
+            if i <= start:
+                start = (i - 1) // step * step
+                rows = list(self._best(left[start:i], right, kept[start // step]))
+            row, above = rows[i - start], rows[i - start - 1]
+            if row[j] == above[j]:
+                i -= 1
+            elif row[j] == row[j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                yield i, j
 
 
 def align(a: Block, b: Block) -> list[tuple[Block, Block]]:
     """The matched nodes of two trees.  Equal labels at either end of two lists
     of children are paired first; simple tree matching pairs what is between."""
-    pairs, queue = [], [(a, b)]
+    pairs, queue, trees = [], [(a, b)], _Trees()
     while queue:
         a, b = queue.pop()
         pairs.append((a, b))
@@ -168,33 +208,12 @@ def align(a: Block, b: Block) -> list[tuple[Block, Block]]:
         left, right = left[head:], right[head:]
         while left and right and left[-1].label == right[-1].label:
             queue.append((left.pop(), right.pop()))
-        if len(left) * len(right) > _PAIRS:
-            places = defaultdict(deque)
-            for i, block in enumerate(right):
-                places[block.label].append(i)
-            reached = -1
-            for block in left:
-                same = places[block.label]
-                while same and same[0] <= reached:
-                    same.popleft()
-                if same:
-                    reached = same.popleft()
-                    queue.append((block, right[reached]))
-            continue
-        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        gain = [[_matched(x, y) for y in right] for x in left]
-        for i in range(len(left)):
-            for j in range(len(right)):
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain[i][j])
-        i, j = len(left), len(right)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                queue.append((left[i], right[j]))
+        # A block whose label the other list lacks has no partner.
+        shared = {x.label for x in left} & {y.label for y in right}
+        left, right = ([x for x in side if x.label in shared] for side in (left, right))
+        if shared:
+            places = trees.pairs([trees.number(x) for x in left], [trees.number(y) for y in right])
+            queue += [(left[i], right[j]) for i, j in places]
     return pairs
 
 

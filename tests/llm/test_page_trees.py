@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 
+import pytest
+
 from tenantlens.llm.page_text import align, main_text, parse
 
 
@@ -26,3 +28,11 @@ def test_long_lists_of_blocks_are_aligned_in_seconds():
     pairs = align(*map(parse, pages))
     assert time.monotonic() - begin < 20
     assert sum(a.label == "p same" for a, _ in pairs) == 6667
+
+
+@pytest.mark.parametrize("n", [3, 30, 300])
+def test_lists_of_any_length_are_aligned_by_the_most_shared_blocks(n):
+    """The heading moved from the front to the end; pairing it would leave all paragraphs between without a partner."""
+    items = "".join(f"<p>text {i}</p>" for i in range(n))
+    pairs = align(parse(f"<h1>moved</h1>{items}<h3>a</h3>"), parse(f"<h2>new</h2>{items}<h1>moved</h1><h4>b</h4>"))
+    assert {(a.own_text(), b.own_text()) for a, b in pairs if a.tag != "html"} == {(f"text {i}", f"text {i}") for i in range(n)}
