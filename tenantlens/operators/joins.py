@@ -1,4 +1,4 @@
-"""Joins whose small side is checked before it is broadcast."""
+"""Joins whose small side is checked before it is broadcast, and rows dealt to tasks of bounded size."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from tenantlens.session import ensure_checkpoint_dir
 BROADCAST_MAX_BYTES = 64 << 20
 # What a row costs in a hash table beside its values.
 ROW_BYTES = 32
+# Rows that one task groups when nearly every row is a group of its own.
+TASK_ROWS = 2_000_000
 
 
 def value_bytes(value: Column, kind: DataType) -> Column:
@@ -47,3 +49,14 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
     row = reduce(lambda a, b: a + b, [value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields], F.lit(ROW_BYTES).cast("long"))
     size = stored.agg(F.sum(row)).first()[0] or 0
     return F.broadcast(stored) if size <= limit else stored.hint("merge")
+
+
+def dealt_by(df: DataFrame, *keys: str, task_rows: int | None = None) -> DataFrame:
+    """The rows of ``df`` with equal ``keys`` in one task, each of about ``task_rows`` (by default ``TASK_ROWS``) rows.
+
+    Grouping them by the keys needs no further shuffle.  For keys that hardly
+    repeat this takes less memory than grouping ``df`` itself, which would first
+    group each piece of the input, however many rows that has, and gain nothing.
+    """
+    tasks = -(-df.count() // (task_rows or TASK_ROWS))
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)

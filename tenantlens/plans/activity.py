@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import as_of_date, month_start, safe_ratio
+from tenantlens.operators.joins import dealt_by
 from tenantlens.operators.staging import with_staged_views
 from tenantlens.plans.inputs import staged
 from tenantlens.plans.marts import CHANNEL_AS_OF, CHANNEL_DAYS, SUM_MONEY
@@ -20,10 +21,11 @@ def current_events(events: DataFrame) -> DataFrame:
     """The latest delivery of every event id, as a whole row.
 
     Different rows that landed at the same time are ordered by date, revenue,
-    type, campaign, client and account, NULL lowest.
+    type, campaign, client and account, NULL lowest.  Few ids repeat, so the rows
+    are dealt to tasks by id before they are grouped.
     """
     order = ["loaded_at", "event_date", "revenue_influenced", "event_type", "campaign_id", "client_id", "account_id"]
-    latest = events.groupBy("event_id").agg(F.max(F.struct(*order)).alias("latest"))
+    latest = dealt_by(events, "event_id").groupBy("event_id").agg(F.max(F.struct(*order)).alias("latest"))
     return latest.select("event_id", "latest.*").select(*events.columns)
 
 
