@@ -3,7 +3,8 @@
 Each ``check_*`` returns the violating rows or values; an empty result is a
 pass.  ``failure_counts`` runs a list of declared rules over one model and
 returns one row per rule with its failure count.  The rules of all models
-that come from one table share a single scan of it.
+that come from one table share its scans: one for each set of columns that
+should be unique, and one for all other rules.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.operators.joins import dealt_by
+
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 ACCEPTED_VALUES = "accepted_values"
@@ -109,6 +112,20 @@ def _offends(rule: Rule, rows):
     raise ValueError(f"unknown test {rule.test!r}")
 
 
+def _by_rule(totals: DataFrame, rules) -> DataFrame:
+    """One row per rule of a single row that has the failures of the i-th rule in ``r<i>``."""
+    return totals.select(F.inline(F.array(*[F.struct(*_labelled(r, F.col(f"r{i}"))) for i, r in enumerate(rules)])))
+
+
+def _repeated(df: DataFrame, columns, rules, within: dict) -> DataFrame:
+    """Failures of the ``rules`` that ask whether ``columns`` are unique among the rows of their models."""
+    rows = df.select(*columns, *[within[r.model].alias(f"__in{i}") for i, r in enumerate(rules)])
+    if all(r.test == UNIQUE for r in rules):
+        rows = rows.where(F.col(columns[0]).isNotNull())
+    grouped = dealt_by(rows, *columns).groupBy(*columns).agg(*[F.count_if(f"__in{i}").alias(f"__n{i}") for i in range(len(rules))])
+    return _by_rule(grouped.agg(*[F.count_if(_offends(r, F.col(f"__n{i}"))).alias(f"r{i}") for i, r in enumerate(rules)]), rules)
+
+
 def failure_counts(df: DataFrame, rules, parents: dict | None = None, subsets: dict | None = None) -> DataFrame:
     """One row per rule: model, column_name, test, failures.
 
@@ -118,15 +135,20 @@ def failure_counts(df: DataFrame, rules, parents: dict | None = None, subsets: d
     DataFrame.  ``df`` may hold several models: ``subsets`` maps a model to the
     condition that its rows meet, and the others have all rows.
 
-    Except for relationships, all rules come from one scan of ``df``, grouped
-    by each set of columns that a rule on values needs.
+    Values that should be unique make about as many groups as there are rows, so
+    each such set of columns is grouped by itself, in tasks of bounded size.  All
+    other rules but relationships come from one scan of ``df``, grouped by each
+    column with accepted values.
     """
     rules = list(rules)
+    within = {model: (subsets or {}).get(model, F.lit(True)) for r in rules for model in (r.model, r.parent) if model}
     linked = [r for r in rules if r.test == RELATIONSHIPS]
-    rules = [r for r in rules if r.test != RELATIONSHIPS]
-    within = {model: (subsets or {}).get(model, F.lit(True)) for r in rules + linked for model in (r.model, r.parent) if model}
+    distinct = [r for r in rules if r.test in (UNIQUE, UNIQUE_COMBINATION)]
+    rules = [r for r in rules if r not in linked and r not in distinct]
     parts = [check_relationships(df.where(within[r.model]), r.columns[0], parents[r.parent].where(within[r.parent]), r.parent_column)
              .agg(*_labelled(r, F.count(F.lit(1)))) for r in linked]
+    for columns in dict.fromkeys(r.columns for r in distinct):
+        parts.append(_repeated(df, columns, [r for r in distinct if r.columns == columns], within))
     if rules:
         # Values to accept are few, so the counts of rows are taken from their groups where there are any.
         by_value = sorted((r for r in rules if r.test not in _ROW_LEVEL), key=lambda r: r.test != ACCEPTED_VALUES)
@@ -148,5 +170,5 @@ def failure_counts(df: DataFrame, rules, parents: dict | None = None, subsets: d
             else F.count_if((F.col("__set") == ids[r.columns]) & _offends(r, F.col(names["rows", r.model]))) for r in rules
         ]
         totals = grouped.agg(*[f.alias(f"r{i}") for i, f in enumerate(failures)])
-        parts.append(totals.select(F.inline(F.array(*[F.struct(*_labelled(r, F.col(f"r{i}"))) for i, r in enumerate(rules)]))))
+        parts.append(_by_rule(totals, rules))
     return reduce(DataFrame.unionByName, parts)
