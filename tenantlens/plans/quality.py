@@ -2,7 +2,7 @@
 
 Forty-four rules cover the raw sources, the staged views and the two tested
 marts.  A staged view has the rows of its raw table that staging keeps, so the
-rules of both run over one scan of that table.  The report is the union of all
+rules of both share the scans of that table.  The report is the union of all
 models, so no test is skipped because another failed and an empty table
 passes every test.  The marts are built and stored first, from one more scan of
 the events, and the tests run over the stored tables.
