@@ -40,26 +40,22 @@ def revenue_attribution(events: DataFrame, days: int = TOUCH_DAYS) -> DataFrame:
     """
     revenue = F.when(F.col("event_type").isin(*CONVERSION_TYPES), F.col("revenue_influenced"))
     rows = events.select(*ACCOUNT, "campaign_id", "event_date", revenue.alias("revenue"))
-    dated = rows.where("event_date is not null")
     day = [*ACCOUNT, "event_date"]
-    touches = dated.groupBy(*day).agg(F.count(F.lit(1)).alias("events")).select(
-        *day, F.sum("events").over(_days(-days, 0)).cast("decimal(20, 0)").alias("touches"))
-    parts = dated.where("revenue is not null").join(touches, day).withColumn(
-        "rest", F.expr("revenue % (touches * cast(0.000001 as decimal(6, 6)))").cast(SUM_MONEY))
-    part = ((F.col("revenue") - F.col("rest")) / F.col("touches")).cast(SUM_MONEY)
-    credit = touches.join(parts.groupBy(*day).agg(F.sum(part).alias("parts")), day, "left").select(
-        *day, F.sum("parts").over(_days(0, days)).cast(SUM_MONEY).alias("credit")).where("credit is not null")
-
-    campaign, none = ["client_id", "campaign_id"], F.lit(0).cast(SUM_MONEY)
-    touched = dated.groupBy(*day, "campaign_id").agg(F.count(F.lit(1)).cast("decimal(20, 0)").alias("events")).join(credit, day)
-    own = F.coalesce("revenue", F.lit(0)).cast(SUM_MONEY)
-    amounts = [
-        touched.select(*campaign, (F.col("events") * F.col("credit")).cast(SUM_MONEY).alias("attributed"), none.alias("own")),
-        parts.select(*campaign, F.col("rest").alias("attributed"), none.alias("own")),
-        rows.select(*campaign, F.when(F.col("event_date").isNull(), own).otherwise(none).alias("attributed"), own.alias("own")),
-    ]
-    return amounts[0].unionByName(amounts[1]).unionByName(amounts[2]).groupBy(*campaign).agg(
-        F.sum("attributed").cast(SUM_MONEY).alias("attributed_revenue"), F.sum("own").cast(SUM_MONEY).alias("own_revenue"))
+    # A day brings its conversions' revenues along, so both sums over days follow one shuffle.
+    daily = rows.where("event_date is not null").groupBy(*day).agg(F.count(F.lit(1)).alias("events"), F.collect_list("revenue").alias("revenues"))
+    touches = daily.withColumn("touches", F.sum("events").over(_days(-days, 0)).cast("decimal(20, 0)"))
+
+    def rest(revenue: Column) -> Column:
+        return (revenue % (F.col("touches") * F.lit("0.000001").cast("decimal(6, 6)"))).cast(SUM_MONEY)
+
+    none = F.lit(0).cast(SUM_MONEY)
+    parts = F.aggregate("revenues", none, lambda total, r: (total + ((r - rest(r)) / F.col("touches")).cast(SUM_MONEY)).cast(SUM_MONEY))
+    credit = touches.withColumn("parts", parts).select(*day, "touches", F.sum("parts").over(_days(0, days)).cast(SUM_MONEY).alias("credit"))
+
+    own = F.coalesce("revenue", none)
+    attributed = F.when(F.col("event_date").isNull(), own).otherwise(F.col("credit") + F.coalesce(rest(F.col("revenue")), none))
+    return rows.join(credit, day, "left").groupBy("client_id", "campaign_id").agg(
+        F.sum(attributed).cast(SUM_MONEY).alias("attributed_revenue"), F.sum(own).cast(SUM_MONEY).alias("own_revenue"))
 
 
 def engagement_sessions(events: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
