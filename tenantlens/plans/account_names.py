@@ -39,17 +39,18 @@ def similar_account_names(accounts: DataFrame, percent: int = PERCENT) -> DataFr
     shared = listed.join(frequency, ["client_id", "part"]).groupBy("client_id", "name", "n").agg(
         F.array_sort(F.collect_list(F.struct("names", "part"))).alias("ordered"))
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    under = materialize(shared.select("client_id", "name", "n", F.explode(F.slice("ordered", F.lit(1), first.cast("int"))).alias("part"))
-                        .where("part.names > 1").select("client_id", "name", "n", "part.part"))
-    a, b = (under.select("client_id", "part", F.col("name").alias(f"name_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    under = shared.select("client_id", "name", "n", F.col("ordered.part").alias("parts"),
+                          F.explode(F.slice("ordered", F.lit(1), first.cast("int"))).alias("part"))
+    under = materialize(under.where("part.names > 1").select("client_id", "name", "n", "parts", "part.part"))
+    a, b = (under.select("client_id", "part", *[F.col(c).alias(f"{c}_{x}") for c in ("name", "n", "parts")]) for x in "ab")
     sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    met = a.join(b, ["client_id", "part"]).where((F.col("name_a") < F.col("name_b")) & sizes).select("client_id", "name_a", "name_b").distinct()
-
+    # Names are compared where they meet, so only similar pairs are shuffled and not all that share a part.
+    met = a.join(b, ["client_id", "part"]).where((F.col("name_a") < F.col("name_b")) & sizes)
+    met = met.withColumn("both", F.size(F.array_intersect("parts_a", "parts_b"))).withColumn("either", F.col("n_a") + F.col("n_b") - F.col("both"))
+    pairs = met.where(F.col("both") * 100 >= F.col("either") * percent).select(
+        "client_id", "name_a", "name_b", (F.col("both") / F.col("either")).alias("similarity")).distinct()
     for x in "ab":
-        met = met.join(names.select("client_id", *[F.col(c).alias(f"{c}_{x}") for c in ("name", "accounts", "parts")]), ["client_id", f"name_{x}"])
-    both = F.size(F.array_intersect("parts_a", "parts_b"))
-    either = F.size("parts_a") + F.size("parts_b") - both
-    pairs = met.where(both * 100 >= either * percent).withColumn("similarity", both / either)
+        pairs = pairs.join(names.select("client_id", *[F.col(c).alias(f"{c}_{x}") for c in ("name", "accounts")]), ["client_id", f"name_{x}"])
     # An account listed under both names counts once.
     twice = rows.join(rows.groupBy("client_id", "account_id").agg(F.count(F.lit(1)).alias("k")).where("k > 1"), ["client_id", "account_id"])
     twice = materialize(twice.select("client_id", "account_id", "name"))
