@@ -58,6 +58,15 @@ def test_refresh_without_new_events(spark, scratch, mode, expected):
     assert _prev_by_month(T.refresh_trend(spark, events, path, mode)) == expected
 
 
+def test_a_rerun_from_monthly_counts_reads_no_events(spark, scratch):
+    events = staged_events(spark, _month_rows("a1", [2, 1, 0, 0, 3]))
+    counts = T.events_by_month(events)
+    for mode in T.MODES:
+        T.refresh_trend(spark, events, f"{scratch}/{mode}", mode)
+        T.refresh_trend(spark, None, f"{scratch}/{mode}", mode, counts=counts)
+        assert T.rerun_changes(spark, None, f"{scratch}/{mode}", mode, counts).count() == 0
+
+
 def test_late_events_inside_and_outside_the_lookback(spark, scratch):
     base = _month_rows("a1", [2, 3, 1, 4, 2])
     path = f"{scratch}/trend"
