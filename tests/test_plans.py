@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from tenantlens.plans import diagnostics, marts, trend
+from tenantlens.operators.checks import UNIQUE, Rule, failure_counts
+from tenantlens.plans import account_names, activity, diagnostics, engagement, marts, trend
 from tenantlens.plans.inputs import staged
 
 
@@ -55,3 +56,26 @@ def test_no_python_inside_any_query(tables):
     for df in frames:
         plan = _plan(df)
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _below_the_last_shuffle(df) -> str:
+    plan = _plan(df)
+    return plan[plan.rindex("Exchange hashpartitioning"):]
+
+
+def test_nearly_unique_ids_are_dealt_to_tasks_before_they_are_grouped(tables):
+    events = tables["raw_events"]
+    current = activity.current_events(events)
+    unique = failure_counts(events, [Rule("stage_events", UNIQUE, ("event_id",))])
+    for df in (current, unique, engagement.engagement_sessions(current)):
+        assert "Aggregate" not in _below_the_last_shuffle(df)
+
+
+def test_revenue_is_dealt_with_one_join(tables):
+    assert _plan(engagement.revenue_attribution(tables["raw_events"])).count("Join ") == 1
+
+
+def test_similar_names_are_compared_before_their_pairs_are_shuffled(tables):
+    plan = _plan(account_names.similar_account_names(tables["raw_accounts"]))
+    compared = plan[plan.rindex("array_intersect"):]
+    assert "Aggregate" not in compared[:compared.index("Scan")]
