@@ -15,7 +15,7 @@ BROADCAST_MAX_BYTES = 64 << 20
 # What a row costs in a hash table beside its values.
 ROW_BYTES = 32
 # Rows that one task groups when nearly every row is a group of its own.
-TASK_ROWS = 2_000_000
+TASK_ROWS = 500_000
 
 
 def value_bytes(value: Column, kind: DataType) -> Column:
@@ -51,12 +51,13 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
     return F.broadcast(stored) if size <= limit else stored.hint("merge")
 
 
-def dealt_by(df: DataFrame, *keys: str, task_rows: int | None = None) -> DataFrame:
+def dealt_by(df: DataFrame, *keys: str, task_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """The rows of ``df`` with equal ``keys`` in one task, each of about ``task_rows`` (by default ``TASK_ROWS``) rows.
 
     Grouping them by the keys needs no further shuffle.  For keys that hardly
     repeat this takes less memory than grouping ``df`` itself, which would first
     group each piece of the input, however many rows that has, and gain nothing.
+    ``rows`` may give about how many rows there are, which are then not counted.
     """
-    tasks = -(-df.count() // (task_rows or TASK_ROWS))
+    tasks = -(-(df.count() if rows is None else rows) // (task_rows or TASK_ROWS))
     return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import month_start, ratio
+from tenantlens.operators.joins import dealt_by
 from tenantlens.operators.staging import with_staged_views
 from tenantlens.plans.activity import CURRENT_EVENTS_SQL, current_events
 from tenantlens.plans.inputs import staged
@@ -19,6 +20,8 @@ from tenantlens.sources.schemas import CONVERSION_TYPES, EVENT_TYPES
 ACCOUNT = ["client_id", "account_id"]
 TOUCH_DAYS = 30
 SESSION_GAP_DAYS = 7
+# Pieces in which the events of an account's day are counted.
+DAY_PIECES = 64
 FUNNEL_DAYS = 90
 
 
@@ -58,10 +61,20 @@ def revenue_attribution(events: DataFrame, days: int = TOUCH_DAYS) -> DataFrame:
         F.sum(attributed).cast(SUM_MONEY).alias("attributed_revenue"), F.sum(own).cast(SUM_MONEY).alias("own_revenue"))
 
 
-def engagement_sessions(events: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
-    """Runs of an account's dated events, each at most ``gap_days`` days after the one before."""
-    daily = events.where("event_date is not null").groupBy(*ACCOUNT, "event_date").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type").isin(*CONVERSION_TYPES)).alias("conversions"))
+def engagement_sessions(events: DataFrame, gap_days: int = SESSION_GAP_DAYS, rows: int | None = None) -> DataFrame:
+    """Runs of an account's dated events, each at most ``gap_days`` days after the one before.
+
+    Few events share their account and day, so tasks of bounded size are dealt
+    the events first.  A day of very many events is counted in several pieces.
+    ``rows`` may give about how many events there are, which are then not counted.
+    """
+    rows = events.count() if rows is None else rows
+    day = [*ACCOUNT, "event_date"]
+    dated = events.where("event_date is not null").select(
+        *day, F.col("event_type").isin(*CONVERSION_TYPES).alias("converts"), F.pmod(F.hash("event_id"), F.lit(DAY_PIECES)).alias("piece"))
+    pieces = dealt_by(dated, *day, "piece", rows=rows).groupBy(*day, "piece").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if("converts").alias("conversions"))
+    daily = dealt_by(pieces, *ACCOUNT, rows=rows).groupBy(*day).agg(F.sum("events").alias("events"), F.sum("conversions").alias("conversions"))
     in_order = Window.partitionBy(*ACCOUNT).orderBy("event_date")
     begins = F.coalesce(F.date_diff("event_date", F.lag("event_date").over(in_order)) > gap_days, F.lit(True))
     runs = daily.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_order))
@@ -113,7 +126,8 @@ def revenue_attribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def engagement_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return engagement_sessions(current_events(staged(spark, source_dir, "raw_events")))
+    events = staged(spark, source_dir, "raw_events")
+    return engagement_sessions(current_events(events), rows=events.count())
 
 
 def ordered_funnel_paths_job(spark: SparkSession, source_dir: str) -> DataFrame:

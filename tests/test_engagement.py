@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from tenantlens.operators import joins
 from tenantlens.plans import account_names, diagnostics, engagement, marts
 from tests.conftest import event, staged_accounts, staged_campaigns, staged_events
 
@@ -29,6 +30,14 @@ def test_sessions_end_after_a_gap_of_more_than_seven_days(spark):
         ("2025-01-01", "2025-01-15", 3, 0), ("2025-01-23", "2025-01-23", 2, 1)]
 
 
+def test_sessions_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 50)
+    rows = [event(str(i), "c", f"a{i % 300}", "2025-01-01") for i in range(1_000)]
+    sessions = engagement.engagement_sessions(staged_events(spark, rows))
+    assert sessions.rdd.getNumPartitions() == 20
+    assert sorted(r.total_events for r in sessions.collect()) == [3] * 200 + [4] * 100
+
+
 def test_funnel_steps_count_in_order_only(spark):
     paths = {
         "all on one day": [("impression", 0), ("meeting_booked", 0), ("form_fill", 0), ("click", 0)],
