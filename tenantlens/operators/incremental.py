@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,11 +39,13 @@ def upsert_delete_insert(target: DataFrame, batch: DataFrame, keys) -> DataFrame
     """Target rows whose key is not in the batch, plus every batch row.  A
     stored row whose key is absent from the batch stays unchanged.  Keys
     compare NULL-safe, so a NULL key value (such as an undated month) is
-    replaced like any other."""
-    keys = list(keys)
-    batch_keys = batch.select(*[F.col(k).alias(f"__batch_{k}") for k in keys])
-    cond = [target[k].eqNullSafe(batch_keys[f"__batch_{k}"]) for k in keys]
-    return target.join(batch_keys, cond, "left_anti").unionByName(batch)
+    replaced like any other.
+
+    Both sides are read once and meet in one window, which shuffles neither
+    of them when both are already partitioned by some of the keys."""
+    rows = target.withColumn("__new", F.lit(False)).unionByName(batch.withColumn("__new", F.lit(True)))
+    replaced = F.max("__new").over(Window.partitionBy(*keys))
+    return rows.withColumn("__replaced", replaced).where(F.col("__new") | ~F.col("__replaced")).drop("__new", "__replaced")
 
 
 def assert_unique_keys(batch: DataFrame, keys) -> None:

@@ -279,6 +279,20 @@ def test_a_rerun_after_a_stop_keeps_the_cutoff(spark, scratch, monkeypatch, mode
     assert sorted(T.refresh_trend(spark, staged_events(spark, later), broken, mode).collect()) == expected
 
 
+def test_a_backfill_counts_the_events_once(spark, scratch, monkeypatch):
+    def again(*_):
+        raise AssertionError("a refresh read the events again")
+
+    monkeypatch.setattr(T, "recompute_batch", again)
+    # a1 rests for ten months, longer than seeds are kept; a2 has events in every month.
+    months = [("a1", 1), ("a1", 1), ("a1", 12)] + [("a2", m) for m in range(1, 13) for _ in range(m)]
+    rows = [event(f"e{i}", "c1", account, f"2025-{m:02d}-05", loaded=dt.datetime(2025, m, 6, tzinfo=UTC))
+            for i, (account, m) in enumerate(months)]
+    got = T.backfill_trend(spark, staged_events(spark, rows), f"{scratch}/backfill")
+    assert _prev_by_month(got) == [None, 2]
+    assert _prev_by_month(got, "a2") == [None, *range(1, 12)]
+
+
 def test_a_backfill_without_events_is_empty(spark, scratch):
     assert T.backfill_trend(spark, staged_events(spark, []), f"{scratch}/backfill").collect() == []
 
